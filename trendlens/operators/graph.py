@@ -216,9 +216,11 @@ def _brandes_batch(sources: DataFrame, adj: DataFrame) -> DataFrame | None:
     while True:
         reach = (level.join(adj, "node")
                  .groupBy("s", F.col("nbr").alias("node")).agg(F.sum("sigma").alias("sigma")))
-        reach = reach.join(level.select("s", "node"), ["s", "node"], "left_anti")
+        # On an undirected graph the neighbours of level d lie on levels d - 1, d and d + 1.
+        seen = level.select("s", "node")
         if previous is not None:
-            reach = reach.join(previous.select("s", "node"), ["s", "node"], "left_anti")
+            seen = seen.unionByName(previous.select("s", "node"))
+        reach = reach.join(seen, ["s", "node"], "left_anti")
         nxt = cut_lineage(reach)
         if nxt.isEmpty():
             break
@@ -233,8 +235,7 @@ def _brandes_batch(sources: DataFrame, adj: DataFrame) -> DataFrame | None:
         up = (coef.join(adj.withColumnRenamed("node", "w"), "w")
               .select("s", F.col("nbr").alias("node"), "coef"))
         parents = levels[d - 1]
-        agg = up.join(parents.select("s", "node"), ["s", "node"], "left_semi").groupBy("s", "node").agg(
-            F.sum("coef").alias("csum"))
+        agg = up.groupBy("s", "node").agg(F.sum("coef").alias("csum"))
         current = cut_lineage(
             parents.join(agg, ["s", "node"], "left")
             .select("s", "node", "sigma",

@@ -36,8 +36,11 @@ def per_post_sentiment(scored: DataFrame) -> DataFrame:
 
 
 def sentiment_dataset(trend: DataFrame, comments: DataFrame, lexicon: DataFrame,
-                      modifiers: DataFrame) -> DataFrame:
-    """One row per trend row: mean comment sentiment (zeros without comments) and its label."""
+                      modifiers: DataFrame, keep_counts: bool = False) -> DataFrame:
+    """One row per trend row: mean comment sentiment (zeros without comments) and its label.
+
+    With ``keep_counts`` the per-post ``comments`` count (null without comments) is kept too.
+    """
     trend_keys = trend.select("post_id").distinct()
     per_post = per_post_sentiment(scored_latest_comments(comments, lexicon, modifiers, trend_keys))
     rows = trend.select("post_id", normalize_permalink("permalink").alias("permalink"),
@@ -47,5 +50,17 @@ def sentiment_dataset(trend: DataFrame, comments: DataFrame, lexicon: DataFrame,
         "post_id", "permalink", "title", "song", "artist",
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in SENTIMENT_COLUMNS],
         F.col("comments"))
+    extra = ["comments"] if keep_counts else []
     return filled.withColumn("sentiment_label", sentiment_label("avg_compound")).select(
-        *SENTIMENT_DATASET_COLUMNS)
+        *SENTIMENT_DATASET_COLUMNS, *extra)
+
+
+def write_sentiment_stage(trend: DataFrame, comments: DataFrame, lexicon: DataFrame,
+                          modifiers: DataFrame, out_dir: str) -> dict:
+    """Write post_sentiment and comments_raw (both keep their schema when empty)."""
+    from trendlens.operators.joins import trend_comments
+    paths = {"post_sentiment": f"{out_dir}/post_sentiment", "comments_raw": f"{out_dir}/comments_raw"}
+    sentiment_dataset(trend, comments, lexicon, modifiers).write.mode("overwrite").parquet(
+        paths["post_sentiment"])
+    trend_comments(trend, comments).write.mode("overwrite").parquet(paths["comments_raw"])
+    return paths

@@ -25,11 +25,13 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "trendlens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+                  shuffle_partitions: int = 8, driver_memory: str = "16g",
+                  extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings (for local runs and tests)."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -62,8 +64,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Reliable checkpoints survive executor loss, unlike local checkpoints; the output partitioning
     is kept, so a later join on the same keys does not shuffle again.
     """
+    from pyspark import StorageLevel
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cache first: writing a reliable checkpoint is a second job over the same data, which would
+    # otherwise recompute the whole plan.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
 
 
 def output_root(spark: SparkSession) -> str:
