@@ -9,7 +9,7 @@ from trendlens.session import cut_lineage
 from trendlens.sources.comments import DELETED, latest_comments
 from trendlens.sources.posts import current_posts
 
-APPROX_RSD = 0.005
+APPROX_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 MAX_JUMP_ROUNDS = 64
 

@@ -26,6 +26,10 @@ TEST_FRACTION = 0.25
 NUM_TREES = 200
 MAX_DEPTH = 20
 LR_MAX_ITER = 2000
+LR_TOL = 1e-4
+# Iterative optimisers run one Spark job per iteration; partitions smaller than this only add
+# scheduling overhead to every iteration.
+ROWS_PER_TRAINING_PARTITION = 200_000
 KEY = ["post_id_x", "post_id_y"]
 # Stand-in category for a null community; placed last among the categories.
 NULL_COMMUNITY = "\u0000null"
@@ -132,6 +136,8 @@ def fit_engagement_model(train: DataFrame, kind: str = "random_forest", features
                            stringOrderType="alphabetAsc").fit(train)
     prepared = labels.transform(prep.transform(train))
     n_train = prepared.count()
+    parts = max(1, min(prepared.rdd.getNumPartitions(), -(-n_train // ROWS_PER_TRAINING_PARTITION)))
+    prepared = prepared.coalesce(parts).persist()
     if kind == "random_forest":
         est = RandomForestClassifier(featuresCol="_features", labelCol="_label", predictionCol="_pred",
                                      probabilityCol="_prob", rawPredictionCol="_raw",
@@ -141,10 +147,11 @@ def fit_engagement_model(train: DataFrame, kind: str = "random_forest", features
         est = LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_pred",
                                  probabilityCol="_prob", rawPredictionCol="_raw",
                                  family="multinomial", maxIter=LR_MAX_ITER, elasticNetParam=0.0,
-                                 regParam=1.0 / max(n_train, 1), standardization=False, tol=1e-8)
+                                 regParam=1.0 / max(n_train, 1), standardization=False, tol=LR_TOL)
     else:
         raise ValueError(f"unknown model kind {kind!r}")
     model = est.fit(prepared)
+    prepared.unpersist()
     to_label = IndexToString(inputCol="_pred", outputCol="prediction", labels=labels.labels)
     return PipelineModel(stages=[*prep.stages, model, to_label])
 

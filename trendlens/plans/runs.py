@@ -421,3 +421,41 @@ def influencer_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = J.trend_comments(trend, t.comments())
     scored = S.scored_latest_comments(t.comments(), t.lexicon(), t.modifiers(), trend.select("post_id"))
     return run(top, rows, scored)
+
+
+# ---- streaming -----------------------------------------------------------------------------------
+
+def ingest_comments_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trendlens.streaming import jobs
+    return jobs.ingest_comments(spark, tables_dir, new_run_dir(spark, "stream_comments"))
+
+
+def stream_trend_tagging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trendlens.streaming import jobs
+    return jobs.trend_tagging(spark, tables_dir, new_run_dir(spark, "stream_trends"))
+
+
+def stream_post_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trendlens.streaming import jobs
+    return jobs.post_sentiment(spark, tables_dir, new_run_dir(spark, "stream_sentiment")).select(
+        "post_id", "comments", "avg_neg", "avg_neu", "avg_pos", "avg_compound", "sentiment_label")
+
+
+def stream_comment_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trendlens.streaming import jobs
+    return jobs.comment_counts_hourly(spark, tables_dir, new_run_dir(spark, "stream_hourly"))
+
+
+def stream_keyword_mentions_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trendlens.streaming import jobs
+    return jobs.keyword_mentions_daily(spark, tables_dir, new_run_dir(spark, "stream_keywords"))
+
+
+def stream_song_mentions_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trendlens.streaming import jobs
+    return jobs.song_mentions_hourly(spark, tables_dir, new_run_dir(spark, "stream_songs"))
+
+
+def stream_upsert_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trendlens.streaming import jobs
+    return jobs.upsert_posts(spark, tables_dir, new_run_dir(spark, "stream_posts"))

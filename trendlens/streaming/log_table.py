@@ -1,0 +1,40 @@
+"""Merge-on-read tables fed by micro-batches.
+
+Each micro-batch appends its reduced rows into ``<path>/log/batch=<id>``, written with overwrite, so
+a batch replayed after a failure replaces its own earlier attempt and is applied once. Readers fold
+the whole log with a reducer that depends only on the set of rows (latest version per key, distinct
+counts, sums), so the result is the same for any split of the input into batches and any arrival
+order. Writes cost O(batch); the fold is one partial aggregation over the log.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
+
+
+class MergeOnReadLog:
+    def __init__(self, spark: SparkSession, path: str, schema: str,
+                 reducer: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.reducer = reducer
+
+    def append(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch's rows (idempotent per batch id)."""
+        batch.write.mode("overwrite").parquet(f"{self.path}/log/batch={int(batch_id)}")
+
+    def rows(self) -> DataFrame:
+        """Every logged row (without the batch column)."""
+        try:
+            logged = self.spark.read.parquet(f"{self.path}/log")
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
+        return logged.drop("batch")
+
+    def read(self) -> DataFrame:
+        """The current table: the reducer applied to the whole log."""
+        return self.reducer(self.rows())
