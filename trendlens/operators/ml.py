@@ -58,7 +58,7 @@ def community_encoder(df: DataFrame, column: str = "subreddit") -> PipelineModel
                                              outputCol="_community_idx", handleInvalid="keep")
     indexed = indexer.transform(key.transform(df.limit(0)))
     onehot = OneHotEncoder(inputCols=["_community_idx"], outputCols=["community_ohe"],
-                           dropLast=True, handleInvalid="keep").fit(indexed)
+                           dropLast=True).fit(indexed)
     return PipelineModel(stages=[key, indexer, onehot])
 
 

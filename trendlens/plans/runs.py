@@ -459,3 +459,9 @@ def stream_song_mentions_hourly(spark: SparkSession, tables_dir: str) -> DataFra
 def stream_upsert_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from trendlens.streaming import jobs
     return jobs.upsert_posts(spark, tables_dir, new_run_dir(spark, "stream_posts"))
+
+
+def run_all_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the whole pipeline into a fresh folder; return the index of written stage tables."""
+    from trendlens.plans.pipeline import run_pipeline
+    return run_pipeline(spark, tables_dir, new_run_dir(spark, "pipeline"))
