@@ -114,7 +114,7 @@ def score_text(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
         F.max("_blank").alias("_blank"),
         F.max("_emphasis").alias("_e"),
         F.max("_ntok").alias("_ntok"),
-        F.coalesce(F.sum(v), F.lit(0.0)).alias("_s"),
+        F.round(F.coalesce(F.sum(v), F.lit(0.0)), 9).alias("_s"),
         F.coalesce(F.sum(F.when(v > 0, v + 1.0)), F.lit(0.0)).alias("_pm"),
         F.coalesce(F.sum(F.when(v < 0, -v + 1.0)), F.lit(0.0)).alias("_nm"),
         F.count(F.when(v != 0, True)).alias("_hits"),
@@ -122,8 +122,11 @@ def score_text(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
     s, e, pm, nm = F.col("_s"), F.col("_e"), F.col("_pm"), F.col("_nm")
     s_emph = F.when(s > 0, s + e).when(s < 0, s - e).otherwise(s)
     compound = F.round(s_emph / F.sqrt(s_emph * s_emph + F.lit(NORMALIZER)), 4)
-    pos_mass = F.when(pm > nm, pm + e).otherwise(pm)
-    neg_mass = F.when(nm > pm, nm + e).otherwise(nm)
+    # Sums of word-list values (a few decimals each) are compared after rounding, so an exact tie or
+    # an exact zero stays one whatever order the values were added in.
+    pm_r, nm_r = F.round(pm, 9), F.round(nm, 9)
+    pos_mass = F.when(pm_r > nm_r, pm + e).otherwise(pm)
+    neg_mass = F.when(nm_r > pm_r, nm + e).otherwise(nm)
     neu_mass = (F.col("_ntok") - F.col("_hits")).cast("double")
     total = pos_mass + neg_mass + neu_mass
 
