@@ -227,14 +227,22 @@ def _brandes_batch(sources: DataFrame, adj: DataFrame) -> DataFrame | None:
         levels.append(nxt)
         previous, level = level, nxt
     # Backward sweep: delta(v) = sigma(v) * sum over successors w of (1 + delta(w)) / sigma(w).
+    # Each level is expanded from whichever side is smaller: pushing from the successors or
+    # pulling from the predecessors gives the same sums with fewer joined rows.
+    sizes = [lv.count() for lv in levels]
     deps = []
     below = levels[-1].withColumn("delta", F.lit(0.0))
     for d in range(len(levels) - 1, 0, -1):
         coef = below.select("s", F.col("node").alias("w"),
                             ((1.0 + F.col("delta")) / F.col("sigma")).alias("coef"))
-        up = (coef.join(adj.withColumnRenamed("node", "w"), "w")
-              .select("s", F.col("nbr").alias("node"), "coef"))
         parents = levels[d - 1]
+        if sizes[d - 1] < sizes[d]:
+            candidates = parents.select("s", "node").join(adj, "node").select(
+                "s", "node", F.col("nbr").alias("w"))
+            up = candidates.join(coef, ["s", "w"]).select("s", "node", "coef")
+        else:
+            up = (coef.join(adj.withColumnRenamed("node", "w"), "w")
+                  .select("s", F.col("nbr").alias("node"), "coef"))
         agg = up.groupBy("s", "node").agg(F.sum("coef").alias("csum"))
         current = cut_lineage(
             parents.join(agg, ["s", "node"], "left")
@@ -250,6 +258,19 @@ def _brandes_batch(sources: DataFrame, adj: DataFrame) -> DataFrame | None:
     return out.groupBy("user").agg(F.sum("dep").alias("dep"))
 
 
+def index_graph(nodes: DataFrame, edges: DataFrame):
+    """Dense long ids for the users and the edge table rewritten on them.
+
+    Iterative steps join and shuffle ids instead of user names: smaller rows, cheaper hashing and
+    comparison. The id table is checkpointed so the ids stay fixed for the whole computation.
+    """
+    ids = cut_lineage(nodes.select("user").withColumn("uid", F.monotonically_increasing_id()))
+    indexed = (edges.join(ids.select(F.col("user").alias("src"), F.col("uid").alias("a")), "src")
+               .join(ids.select(F.col("user").alias("dst"), F.col("uid").alias("b")), "dst")
+               .select(F.col("a").alias("src"), F.col("b").alias("dst"), "weight"))
+    return ids, cut_lineage(indexed)
+
+
 def betweenness(nodes: DataFrame, edges: DataFrame, n: int, k: int | None = None,
                 seed: int = 42, batch_size: int = SOURCE_BATCH) -> DataFrame:
     """Unweighted shortest-path betweenness, normalised over (n - 1)(n - 2) ordered pairs.
@@ -274,16 +295,21 @@ def betweenness(nodes: DataFrame, edges: DataFrame, n: int, k: int | None = None
         scale *= n / k
     total = None
     if n > 2 and edges.limit(1).count() > 0:
-        adj = _adjacency(edges)
+        ids, indexed = index_graph(users, edges)
+        adj = _adjacency(indexed)
         batches = max(1, -(-n_sources // batch_size))
         keyed = cut_lineage(sources.withColumn(
-            "_batch", F.pmod(F.xxhash64("user", F.lit(seed + 1)), F.lit(batches))))
+            "_batch", F.pmod(F.xxhash64("user", F.lit(seed + 1)), F.lit(batches)))
+            .join(ids, "user").select(F.col("uid"), "_batch"))
         for b in range(batches):
-            part = _brandes_batch(keyed.where(F.col("_batch") == b).select("user"), adj)
+            part = _brandes_batch(keyed.where(F.col("_batch") == b).select(F.col("uid").alias("user")), adj)
             if part is None:
                 continue
             total = part if total is None else cut_lineage(
                 total.unionByName(part).groupBy("user").agg(F.sum("dep").alias("dep")))
+        if total is not None:
+            total = total.join(ids.select(F.col("uid").alias("user"), F.col("user").alias("name")),
+                               "user").select(F.col("name").alias("user"), "dep")
     if total is None:
         total = spark.createDataFrame([], "user string, dep double")
     return (users.join(total, "user", "left")
