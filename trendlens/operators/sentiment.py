@@ -109,8 +109,9 @@ def score_text(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
     scored = scored.withColumn("_v", F.when(v0.isNotNull(), valence))
 
     v = F.col("_v")
-    sums = scored.groupBy(*key).agg(
-        *[F.max(c).alias(c) for c in carry],
+    # Carried columns are constant per key, so grouping on them changes nothing but keeps the
+    # aggregation buffer primitive (hash aggregation); partitioning by the key still satisfies it.
+    sums = scored.groupBy(*key, *carry).agg(
         F.max("_blank").alias("_blank"),
         F.max("_emphasis").alias("_e"),
         F.max("_ntok").alias("_ntok"),

@@ -41,7 +41,7 @@ def is_trend_relevant() -> F.Column:
 
 def cleaned_posts(posts: DataFrame) -> DataFrame:
     """All current posts with their cleaned text, song and artist (the cleaned_posts stage table)."""
-    return add_clean_columns(current_posts(posts).select(*POST_COLUMNS))
+    return add_clean_columns(current_posts(posts, POST_COLUMNS).select(*POST_COLUMNS))
 
 
 def clean_posts(posts: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def clean_posts(posts: DataFrame) -> DataFrame:
 
 def post_engagement(posts: DataFrame) -> DataFrame:
     """Engagement label and weighted score of every current post."""
-    current = current_posts(posts).select("post_id", "score", "num_comments")
+    current = current_posts(posts, ["score", "num_comments"])
     return current.select("post_id", "score", "num_comments",
                           E.engagement_label().alias("engagement_label"),
                           E.engagement_score().alias("engagement_score"))

@@ -17,8 +17,15 @@ LISTING_LIMIT = 200
 REQUIRED_POST_FIELDS = ("subreddit", "title", "score", "num_comments", "permalink")
 
 
-def current_posts(posts: DataFrame) -> DataFrame:
-    """One row per post_id: the record of its newest snapshot (ties: greatest post_row_id)."""
+def current_posts(posts: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per post_id: the record of its newest snapshot (ties: greatest post_row_id).
+
+    Pass the ``columns`` you need: the newest record is chosen as one packed struct, which the
+    optimizer cannot prune afterwards, so projecting first keeps unread columns out of the scan.
+    """
+    if columns is not None:
+        keep = ["post_id", "snapshot_ts", "post_row_id"]
+        posts = posts.select(*keep, *[c for c in columns if c not in keep])
     return latest_by(posts, ["post_id"], ["snapshot_ts", "post_row_id"])
 
 
