@@ -62,3 +62,23 @@ def test_csv_round_trip_keeps_values(spark, scratch):
     for i, v in enumerate(values):
         assert back[i].text == (v if v else None)
         assert float(back[i].x) == i * 0.1
+
+
+def test_column_resolution_rules():
+    from trendlens.sources.comments import resolve_comment_table_columns, resolve_post_table_columns
+    assert resolve_post_table_columns(["post_row_id", "post_id", "url", "author"]) == ("post_id", "author")
+    assert resolve_post_table_columns(["Title", "URL", "score"]) == ("URL", None)
+    assert resolve_post_table_columns(["title", "permalink_x", "user_name"]) == ("permalink_x", "user_name")
+    assert resolve_comment_table_columns(["comment_id", "post_id", "comment_author"]) == ("post_id", "comment_author")
+    assert resolve_comment_table_columns(["link", "who", "body"]) == ("link", "who")
+
+
+def test_missing_table_and_csv_tables(spark, scratch):
+    import pytest
+    from trendlens.sources.stage_io import write_csv
+    from trendlens.sources.tables import read_table
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, scratch, "posts")
+    lexicon = spark.createDataFrame([("good", 2.0), ("bad, really", -1.5)], "token string, valence double")
+    write_csv(lexicon, f"{scratch}/lexicon")
+    assert sorted(read_table(spark, scratch, "lexicon", fmt="csv").collect()) == sorted(lexicon.collect())

@@ -48,6 +48,7 @@ CASES = [
     ("stream_trend_tagging", O.STREAM_TREND_TAGGING_SQL, 1e-9),
     ("ingest_comments_incremental", O.INGEST_COMMENTS_INCREMENTAL_SQL, 1e-9),
     ("stream_post_sentiment", O.STREAM_POST_SENTIMENT_SQL, SENTIMENT_TOL),
+    ("comment_sentiment_daily", O.COMMENT_SENTIMENT_DAILY_SQL, SENTIMENT_TOL),
 ]
 
 

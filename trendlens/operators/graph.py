@@ -115,11 +115,15 @@ def interaction_edges(author_edges: DataFrame, co_edges: DataFrame) -> DataFrame
 
 
 def build_graph(post_authors: DataFrame, comment_rows: DataFrame, min_edge_weight: int = 1):
-    """Nodes and edges from per-post authors and (post_id, comment_author) rows."""
-    counts = commenter_counts(comment_rows)
+    """Nodes and edges from per-post authors and (post_id, comment_author) rows.
+
+    The (post, commenter) counts feed the nodes and both edge kinds, so they are materialised
+    once in the checkpoint folder.
+    """
+    counts = cut_lineage(commenter_counts(comment_rows))
     edges = interaction_edges(author_comment_edges(counts, post_authors, min_edge_weight),
                               co_comment_edges(counts))
-    nodes = graph_nodes(post_authors, comment_rows)
+    nodes = graph_nodes(post_authors, counts.select("post_id", F.col("commenter").alias("comment_author")))
     ends = edges.select(F.col("src").alias("user")).unionByName(edges.select(F.col("dst").alias("user")))
     nodes = (nodes.unionByName(ends.select("user", F.lit(False).alias("is_author"),
                                            F.lit(False).alias("is_commenter")))
@@ -154,49 +158,62 @@ def degree_centrality(nodes: DataFrame, edges: DataFrame, n: int) -> DataFrame:
 
 def pagerank(nodes: DataFrame, edges: DataFrame, n: int, damping: float = DAMPING,
              tol: float = PAGERANK_TOL, max_iter: int = PAGERANK_MAX_ITER,
-             abs_tol: float | None = None, edges_per_salt: int = EDGES_PER_SALT) -> DataFrame:
+             abs_tol: float | None = None, edges_per_salt: int = EDGES_PER_SALT,
+             checkpoint_every: int = 5) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread over all nodes.
 
     Stops when the L1 change is below ``n * tol`` (or ``abs_tol`` when given), raising
     ``PageRankNotConverged`` after ``max_iter`` rounds. Returns (user, pagerank).
+
+    Users are replaced by long ids for the iterations. Each round's ranks are cached; every
+    ``checkpoint_every`` rounds they are checkpointed to cut the lineage.
     """
+    from pyspark import StorageLevel
     spark = nodes.sparkSession
     if n == 0:
         return spark.createDataFrame([], "user string, pagerank double")
-    directed = _both_directions(edges)
+    ids, indexed = index_graph(nodes.select("user"), edges)
+    directed = _both_directions(indexed)
     out = directed.groupBy("src").agg(F.sum("weight").cast("double").alias("out_w"),
                                       F.count(F.lit(1)).alias("deg"))
-    node_info = (nodes.select("user").join(out, nodes.user == out.src, "left")
-                 .select("user", F.coalesce("out_w", F.lit(0.0)).alias("out_w"),
+    node_info = (ids.select(F.col("uid").alias("node")).join(out, F.col("node") == out.src, "left")
+                 .select("node", F.coalesce("out_w", F.lit(0.0)).alias("out_w"),
                          F.greatest(F.lit(1), F.ceil(F.coalesce("deg", F.lit(0)) / F.lit(edges_per_salt)))
                          .cast("int").alias("salts")))
-    salts = node_info.select(F.col("user").alias("src"), "out_w", "salts")
+    salts = node_info.select(F.col("node").alias("src"), "out_w", "salts")
     # Directed transition table, partitioned once by (src, salt) and checkpointed.
     transitions = cut_lineage(
         directed.join(salts, "src")
         .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"),
                 F.pmod(F.xxhash64("dst"), F.col("salts")).cast("int").alias("salt"))
         .repartition("src", "salt"))
-    ranks = cut_lineage(node_info.select("user", "out_w", "salts",
-                                         F.lit(1.0 / n).alias("rank")))
+    ranks = cut_lineage(node_info.select("node", "out_w", "salts", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where(F.col("out_w") == 0).agg(F.sum("rank")).first()[0] or 0.0
     threshold = abs_tol if abs_tol is not None else n * tol
-    for _ in range(max_iter):
-        spread = ranks.select(F.col("user").alias("src"), "rank",
+    previous = None
+    for round_no in range(1, max_iter + 1):
+        spread = ranks.select(F.col("node").alias("src"), "rank",
                               F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"))
         contrib = (spread.join(transitions, ["src", "salt"])
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         base = damping * dangling / n + (1.0 - damping) / n
-        new = (ranks.join(contrib, ranks.user == contrib.dst, "left")
-               .select("user", "out_w", "salts", F.col("rank").alias("old"),
+        new = (ranks.join(contrib, ranks.node == contrib.dst, "left")
+               .select("node", "out_w", "salts", F.col("rank").alias("old"),
                        (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        new = cut_lineage(new)
+        if round_no % checkpoint_every == 0:
+            new = cut_lineage(new)
+        else:
+            new = new.persist(StorageLevel.MEMORY_AND_DISK)
         stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("err"),
                         F.sum(F.when(F.col("out_w") == 0, F.col("rank"))).alias("dangling")).first()
+        if previous is not None:
+            previous.unpersist()
+        previous = new
         ranks = new.drop("old")
         dangling = stats["dangling"] or 0.0
         if stats["err"] < threshold:
-            return ranks.select("user", F.col("rank").alias("pagerank"))
+            return (ranks.join(ids, ranks.node == ids.uid)
+                    .select("user", F.col("rank").alias("pagerank")))
     raise PageRankNotConverged(f"PageRank did not converge in {max_iter} rounds")
 
 

@@ -82,3 +82,18 @@ def influencer_sentiment(top: DataFrame, trend_comment_rows: DataFrame, scored:
         F.coalesce("trend_comments", F.lit(0)).cast("long").alias("trend_comments"),
         F.coalesce("trend_posts", F.lit(0)).cast("long").alias("trend_posts"),
         "avg_compound", "positive_share")
+
+
+def comment_sentiment_daily(comments: DataFrame, lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
+    """Per community and UTC day of writing: comments (latest version of each), mean compound score,
+    and the shares of positive (> 0.1) and negative (< -0.1) comments."""
+    from trendlens.operators.sentiment import score_text
+    from trendlens.sources.comments import latest_comments
+    latest = latest_comments(comments.select("comment_id", "subreddit", "created_utc", "body", "ingested_at"))
+    scored = score_text(latest, lexicon, modifiers, key=["comment_id"], carry=["subreddit", "created_utc"])
+    compound = F.col("compound")
+    return scored.groupBy("subreddit", day_of().alias("day")).agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.avg(compound).alias("avg_compound"),
+        F.avg(F.when(compound > SENTIMENT_THRESHOLD, 1.0).otherwise(0.0)).alias("positive_share"),
+        F.avg(F.when(compound < -SENTIMENT_THRESHOLD, 1.0).otherwise(0.0)).alias("negative_share"))

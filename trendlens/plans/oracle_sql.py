@@ -411,3 +411,15 @@ SELECT post_id, count(*) AS comments, avg(neg) AS avg_neg, avg(neu) AS avg_neu,
        CASE WHEN avg(compound) > 0.1 THEN 'positive' WHEN avg(compound) < -0.1 THEN 'negative'
             ELSE 'neutral' END AS sentiment_label
 FROM latest_scores GROUP BY post_id"""
+
+COMMENT_SENTIMENT_DAILY_SQL = "WITH " + SCORED_RECORDS_CTE + """,
+latest_scores AS (
+  SELECT * FROM scored_records
+  QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY ingested_at DESC) = 1),
+facts AS (SELECT DISTINCT comment_id, ingested_at, subreddit, created_utc FROM comments)
+SELECT f.subreddit, DATE '1970-01-01' + CAST(floor(f.created_utc / 86400) AS INTEGER) AS day,
+       count(*) AS comments, avg(s.compound) AS avg_compound,
+       avg(CASE WHEN s.compound > 0.1 THEN 1.0 ELSE 0.0 END) AS positive_share,
+       avg(CASE WHEN s.compound < -0.1 THEN 1.0 ELSE 0.0 END) AS negative_share
+FROM latest_scores s JOIN facts f ON f.comment_id = s.comment_id AND f.ingested_at = s.ingested_at
+GROUP BY ALL"""

@@ -465,3 +465,16 @@ def run_all_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole pipeline into a fresh folder; return the index of written stage tables."""
     from trendlens.plans.pipeline import run_pipeline
     return run_pipeline(spark, tables_dir, new_run_dir(spark, "pipeline"))
+
+
+def pagerank_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weighted PageRank of every user of the trend-comment interaction graph."""
+    nodes, edges = _trend_graph(Tables(spark, tables_dir))
+    nodes = cut_lineage(nodes.select("user"))
+    return G.pagerank(nodes, cut_lineage(edges), nodes.count())
+
+
+def comment_sentiment_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trendlens.operators.insights import comment_sentiment_daily as run
+    t = Tables(spark, tables_dir)
+    return run(t.comments(), t.lexicon(), t.modifiers())

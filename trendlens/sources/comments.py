@@ -34,14 +34,59 @@ def author_or_deleted(c: str = "comment_author", empty_too: bool = False):
 
 
 def conform_comments(comments: DataFrame) -> DataFrame:
-    """Post key and commenter pair of the interaction graph, one row per distinct record."""
+    """Post key and commenter pair of the interaction graph, one row per distinct record.
+
+    The key and commenter columns are found by name (``resolve_comment_table_columns``), so the
+    same step accepts comment tables exported with other column names.
+    """
+    key, author = resolve_comment_table_columns(comments.columns)
     return comment_records(comments).select(
         "comment_id", "ingested_at",
-        strip_ws("post_id").alias("post_id"),
-        author_or_deleted("comment_author").alias("comment_author"),
+        strip_ws(F.col(key).cast("string")).alias("post_id"),
+        F.coalesce(F.col(author).cast("string"), F.lit(DELETED)).alias("comment_author"),
     )
 
 
+def _first_named(columns, names):
+    wanted = set(names)
+    return next((c for c in columns if c.lower() in wanted), None)
+
+
+def _first_containing(columns, parts):
+    return next((c for c in columns if any(p in c.lower() for p in parts)), None)
+
+
+def resolve_post_table_columns(columns: list[str]) -> tuple[str, str | None]:
+    """(id column, author column or None) of a post table whose names are not declared.
+
+    Id: the first column named id, post_id, link_id, name, permalink or url, else the first whose
+    name contains id, link, perma or url. Author: the first column named author, post_author,
+    username or by, else the first containing author, user or by; None means every post's
+    author is unknown. Names compare in lower case, in schema order.
+    """
+    key = (_first_named(columns, ("id", "post_id", "link_id", "name", "permalink", "url"))
+           or _first_containing(columns, ("id", "link", "perma", "url")))
+    if key is None:
+        raise ValueError(f"no post id column among {columns}; add an explicit id column")
+    author = (_first_named(columns, ("author", "post_author", "username", "by"))
+              or _first_containing(columns, ("author", "user", "by")))
+    return key, author
+
+
+def resolve_comment_table_columns(columns: list[str]) -> tuple[str, str]:
+    """(post key column, commenter column) of a comment table whose names are not declared.
+
+    Post key: the first column named post_id, link_id, post, permalink or url, else the first
+    containing post, link, perma or url, else the first column. Commenter: the first column named
+    author, comment_author, user, username or by, else the second column (the first if only one).
+    """
+    key = (_first_named(columns, ("post_id", "link_id", "post", "permalink", "url"))
+           or _first_containing(columns, ("post", "link", "perma", "url")) or columns[0])
+    author = (_first_named(columns, ("author", "comment_author", "user", "username", "by"))
+              or (columns[1] if len(columns) > 1 else columns[0]))
+    return key, author
+
+
 def resolve_post_key_column(columns: list[str]) -> str:
     """The column that identifies a post when none is declared.
 

@@ -61,12 +61,22 @@ def validate_posts(posts: DataFrame, required: Sequence[str] = REQUIRED_POST_FIE
             .select("post_row_id", "post_id", F.col("reason").isNull().alias("valid"), "reason"))
 
 
+UNKNOWN_AUTHOR = "[unknown]"
+
+
 def conform_posts(posts: DataFrame) -> DataFrame:
-    """Post key and author pair of the interaction graph, one row per listing record."""
+    """Post key and author pair of the interaction graph, one row per listing record.
+
+    The id and author columns are found by name (``resolve_post_table_columns``); a table without
+    any author column gives '[unknown]' authors.
+    """
+    from trendlens.sources.comments import resolve_post_table_columns
+    key, author = resolve_post_table_columns(posts.columns)
+    author_col = F.coalesce(F.col(author).cast("string"), F.lit(DELETED)) if author else F.lit(UNKNOWN_AUTHOR)
     return posts.select(
         "post_row_id",
-        strip_ws("post_id").alias("post_id"),
-        F.coalesce(F.col("author"), F.lit(DELETED)).alias("post_author"),
+        strip_ws(F.col(key).cast("string")).alias("post_id"),
+        author_col.alias("post_author"),
     )
 
 

@@ -11,13 +11,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` with the declared schema of ``name``.
+def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read table ``name`` of a folder with its declared schema.
 
-    Only the columns a query uses are read (Parquet column pruning) and filters on them are pushed
-    into the scan; both are decided by the optimizer from the lazy plan.
+    ``fmt`` "parquet" reads ``<tables_dir>/<name>.parquet``; "csv" reads the header-CSV folder
+    ``<tables_dir>/<name>`` (as written by ``stage_io.write_csv``). Only the columns a query uses
+    are read and filters are pushed into the scan, as the optimizer decides from the lazy plan.
+    A missing table raises ``FileNotFoundError``.
     """
-    return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+    from pyspark.errors import AnalysisException
+    try:
+        if fmt == "csv":
+            from trendlens.sources.stage_io import read_csv
+            return read_csv(spark, f"{tables_dir.rstrip('/')}/{name}", TABLES[name])
+        return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            raise FileNotFoundError(f"table {name!r} not found in {tables_dir}") from err
+        raise
 
 
 class Tables:
