@@ -1,9 +1,9 @@
 """A persistent current-posts table, one row per post, upserted batch by batch.
 
-Storage is plain Parquet plus a commit log: each upsert writes a complete new version into its
-own folder and then appends one line to ``_commits``. Readers use the newest committed version, so
-a failed write is never seen and a retried batch produces the same table (the merge is a pure
-function of the union of all batches, see ``merge_current_posts``).
+Storage is plain Parquet plus a commit log (``sources.commit_log``): each upsert writes a complete
+new version into a new folder and then commits it. Readers use the newest committed version, so a
+failed write is never seen, nothing is ever deleted, and a retried batch produces the same table
+(the merge is a pure function of the union of all batches, see ``merge_current_posts``).
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.schemas import POSTS
+from trendlens.sources.commit_log import CommitLog
 from trendlens.sources.posts import merge_current_posts
 
 CURRENT_COLUMNS = ["post_id", "post_row_id", "subreddit", "title", "text", "author", "score",
@@ -23,16 +24,14 @@ class CurrentPostsTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.log = CommitLog(spark, self.path)
 
     def _version(self) -> int | None:
-        try:
-            log = self.spark.read.schema("version long").json(f"{self.path}/_commits")
-        except Exception:
-            return None
-        return log.agg(F.max("version")).first()[0]
+        versions = self.log.committed()
+        return max(versions) if versions else None
 
     def _read_version(self, version: int):
-        base = f"{self.path}/v{version}"
+        base = self.log.committed()[version]
         return (self.spark.read.parquet(f"{base}/current"), self.spark.read.parquet(f"{base}/sightings"))
 
     def read(self) -> DataFrame:
@@ -56,9 +55,8 @@ class CurrentPostsTable:
             current, sightings = self._read_version(version)
             new_version = version + 1
         merged, seen = merge_current_posts(batch.select(*POSTS.fieldNames()), current, sightings)
-        base = f"{self.path}/v{new_version}"
-        seen.write.mode("overwrite").parquet(f"{base}/sightings")
-        merged.select(*CURRENT_COLUMNS).write.mode("overwrite").parquet(f"{base}/current")
-        self.spark.createDataFrame([(new_version,)], "version long").coalesce(1).write.mode(
-            "append").json(f"{self.path}/_commits")
+        base = self.log.new_folder(f"v{new_version}")
+        seen.write.parquet(f"{base}/sightings")
+        merged.select(*CURRENT_COLUMNS).write.parquet(f"{base}/current")
+        self.log.commit(new_version, base)
         return new_version

@@ -17,11 +17,11 @@ def write_validated_posts(posts: DataFrame, out_dir: str) -> dict:
     spark = posts.sparkSession
     paths = {name: f"{out_dir}/{name}" for name in ("validity", "accepted", "quarantine")}
     validity = validate_posts(posts)
-    validity.write.mode("overwrite").parquet(paths["validity"])
+    validity.write.parquet(paths["validity"])
     checked = spark.read.parquet(paths["validity"])
     tagged = posts.join(checked.select("post_row_id", "valid", "reason"), "post_row_id")
-    tagged.where("valid").drop("valid", "reason").write.mode("overwrite").parquet(paths["accepted"])
-    tagged.where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(paths["quarantine"])
+    tagged.where("valid").drop("valid", "reason").write.parquet(paths["accepted"])
+    tagged.where(~F.col("valid")).drop("valid").write.parquet(paths["quarantine"])
     counts = checked.agg(F.count(F.when(F.col("valid"), True)).alias("accepted"),
                          F.count(F.when(~F.col("valid"), True)).alias("quarantined")).first()
     paths["accepted_count"] = counts["accepted"]

@@ -28,7 +28,7 @@ from trendlens.sources.tables import Tables
 def collect_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the raw post table from the latest listing of each default community and write it."""
     out = new_run_dir(spark, "raw_posts")
-    P.collect_listings(Tables(spark, tables_dir).posts()).write.mode("overwrite").parquet(out)
+    P.collect_listings(Tables(spark, tables_dir).posts()).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -64,7 +64,7 @@ def post_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned text of every current post; the cleaned_posts stage table is written."""
     out = new_run_dir(spark, "cleaned_posts")
-    TR.cleaned_posts(Tables(spark, tables_dir).posts()).write.mode("overwrite").parquet(out)
+    TR.cleaned_posts(Tables(spark, tables_dir).posts()).write.parquet(out)
     return spark.read.parquet(out).select("post_id", "full_text", "clean_text", "song", "artist")
 
 
@@ -72,9 +72,9 @@ def trend_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write cleaned_posts and the trend table; return the trend table."""
     out = new_run_dir(spark, "trend_dataset")
     cleaned = TR.cleaned_posts(Tables(spark, tables_dir).posts())
-    cleaned.write.mode("overwrite").parquet(f"{out}/cleaned_posts")
+    cleaned.write.parquet(f"{out}/cleaned_posts")
     saved = spark.read.parquet(f"{out}/cleaned_posts")
-    TR.trend_dataset_from_cleaned(saved).write.mode("overwrite").parquet(f"{out}/trend")
+    TR.trend_dataset_from_cleaned(saved).write.parquet(f"{out}/trend")
     return spark.read.parquet(f"{out}/trend")
 
 
@@ -242,7 +242,7 @@ def interaction_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The edge table of the trend-comment graph, written and read back."""
     _, edges = _trend_graph(Tables(spark, tables_dir))
     out = new_run_dir(spark, "edges")
-    edges.write.mode("overwrite").parquet(out)
+    edges.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -352,8 +352,8 @@ def extract_thread_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     from trendlens.sources.threads import extract_thread_comments as run
     comments, quarantine = run(Tables(spark, tables_dir).threads())
     out = new_run_dir(spark, "thread_comments")
-    comments.write.mode("overwrite").parquet(f"{out}/thread_comments")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    comments.write.parquet(f"{out}/thread_comments")
+    quarantine.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/thread_comments")
 
 

@@ -60,7 +60,7 @@ def write_sentiment_stage(trend: DataFrame, comments: DataFrame, lexicon: DataFr
     """Write post_sentiment and comments_raw (both keep their schema when empty)."""
     from trendlens.operators.joins import trend_comments
     paths = {"post_sentiment": f"{out_dir}/post_sentiment", "comments_raw": f"{out_dir}/comments_raw"}
-    sentiment_dataset(trend, comments, lexicon, modifiers).write.mode("overwrite").parquet(
+    sentiment_dataset(trend, comments, lexicon, modifiers).write.parquet(
         paths["post_sentiment"])
-    trend_comments(trend, comments).write.mode("overwrite").parquet(paths["comments_raw"])
+    trend_comments(trend, comments).write.parquet(paths["comments_raw"])
     return paths

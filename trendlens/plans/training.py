@@ -29,7 +29,7 @@ def train_models(joined: DataFrame, model_dir: str | None = None) -> DataFrame:
     for kind in MODELS:
         model = M.fit_engagement_model(train, kind)
         if kind == "random_forest" and model_dir is not None:
-            model.write().overwrite().save(model_dir)
+            model.write().save(model_dir)
         reports.append(M.classification_report(cut_lineage(M.predict(model, test)), kind))
     out = reports[0]
     for extra in reports[1:]:

@@ -1,0 +1,37 @@
+"""Append-only folders with a commit log: writes never delete anything.
+
+Every write goes to a new, uniquely named folder; once the folder is complete, one line
+``(key, folder)`` is appended to ``<path>/_commits``. Readers use only committed folders (the first
+committed folder per key), so an interrupted write is never seen and a retried key is skipped.
+Nothing is overwritten or removed.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class CommitLog:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def committed(self) -> dict[int, str]:
+        """key -> folder of every committed write (one entry per key; metadata, not data)."""
+        try:
+            log = self.spark.read.schema("key long, folder string").json(f"{self.path}/_commits")
+        except AnalysisException:
+            return {}
+        rows = log.groupBy("key").agg(F.min("folder").alias("folder")).collect()
+        return {r["key"]: r["folder"] for r in rows}
+
+    def new_folder(self, label: str) -> str:
+        return f"{self.path}/{label}-{uuid.uuid4().hex[:12]}"
+
+    def commit(self, key: int, folder: str) -> None:
+        self.spark.createDataFrame([(int(key), folder)], "key long, folder string").coalesce(1).write.mode(
+            "append").json(f"{self.path}/_commits")

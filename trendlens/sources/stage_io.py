@@ -20,8 +20,8 @@ CSV_READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as header CSV, replacing the folder."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    """Write ``df`` as header CSV into a new folder (an existing folder is an error, never replaced)."""
+    df.write.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark, path: str, schema: T.StructType) -> DataFrame:

@@ -1,10 +1,11 @@
 """Merge-on-read tables fed by micro-batches.
 
-Each micro-batch appends its reduced rows into ``<path>/log/batch=<id>``, written with overwrite, so
-a batch replayed after a failure replaces its own earlier attempt and is applied once. Readers fold
-the whole log with a reducer that depends only on the set of rows (latest version per key, distinct
-counts, sums), so the result is the same for any split of the input into batches and any arrival
-order. Writes cost O(batch); the fold is one partial aggregation over the log.
+Each micro-batch writes its reduced rows into a new folder and commits it under its batch id
+(see ``commit_log``); a batch id that is already committed is skipped, so a batch replayed after a
+failure is applied once. Readers fold all committed folders with a reducer that depends only on
+the set of rows (latest version per key, distinct counts, sums), so the result is the same for any
+split of the input into batches and any arrival order. Writes cost O(batch); the fold is one
+partial aggregation over the log.
 """
 
 from __future__ import annotations
@@ -12,29 +13,34 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+
+from trendlens.sources.commit_log import CommitLog
 
 
 class MergeOnReadLog:
-    def __init__(self, spark: SparkSession, path: str, schema: str,
-                 reducer: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, path: str, schema,
+                 reducer: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.reducer = reducer
+        self.reducer = reducer or (lambda rows: rows)
+        self.log = CommitLog(spark, self.path)
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch's rows (idempotent per batch id)."""
-        batch.write.mode("overwrite").parquet(f"{self.path}/log/batch={int(batch_id)}")
+        """Write one micro-batch's rows once per batch id."""
+        if int(batch_id) in self.log.committed():
+            return
+        folder = self.log.new_folder(f"batch-{int(batch_id)}")
+        batch.write.parquet(folder)
+        self.log.commit(batch_id, folder)
 
     def rows(self) -> DataFrame:
-        """Every logged row (without the batch column)."""
-        try:
-            logged = self.spark.read.parquet(f"{self.path}/log")
-        except AnalysisException:
+        """Every committed row."""
+        folders = sorted(self.log.committed().values())
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return logged.drop("batch")
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read(self) -> DataFrame:
-        """The current table: the reducer applied to the whole log."""
+        """The current table: the reducer applied to every committed row."""
         return self.reducer(self.rows())
