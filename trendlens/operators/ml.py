@@ -142,7 +142,10 @@ def fit_engagement_model(train: DataFrame, kind: str = "random_forest", features
         est = RandomForestClassifier(featuresCol="_features", labelCol="_label", predictionCol="_pred",
                                      probabilityCol="_prob", rawPredictionCol="_raw",
                                      numTrees=NUM_TREES, seed=seed, featureSubsetStrategy="sqrt",
-                                     impurity="gini", bootstrap=True, maxDepth=MAX_DEPTH, maxBins=64)
+                                     impurity="gini", bootstrap=True, maxDepth=MAX_DEPTH, maxBins=64,
+                                     # speed only: keep each row's node ids between levels and
+                                     # split more nodes per pass (same trees)
+                                     cacheNodeIds=True, maxMemoryInMB=1024)
     elif kind == "logistic_regression":
         est = LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_pred",
                                  probabilityCol="_prob", rawPredictionCol="_raw",
