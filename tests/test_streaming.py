@@ -72,3 +72,23 @@ def test_upsert_and_tagging_streams(spark, split_dirs, scratch):
     assert _rows(streamed) == _rows(batch)
     tagged = jobs.trend_tagging(spark, files, f"{scratch}/tags", max_files_per_trigger=1)
     assert _rows(tagged) == _rows(runs.stream_trend_tagging(spark, src))
+
+
+def test_closed_windows_are_emitted_once(spark, split_dirs, scratch):
+    from trendlens.streaming.log_table import MergeOnReadLog
+    src, files, _ = split_dirs
+    staged = f"{scratch}/closed-input"
+    os.makedirs(staged)
+    for n in sorted(os.listdir(files)):
+        os.symlink(f"{files}/{n}", f"{staged}/{n}")
+    out = f"{scratch}/closed"
+    final = jobs.comment_counts_hourly(spark, staged, out, max_files_per_trigger=1)
+    closed = MergeOnReadLog(spark, f"{out}/closed_windows", "subreddit string, window_start timestamp_ntz, "
+                            "comments long, commenters long, late long").rows().collect()
+    keys = [(r.subreddit, r.window_start) for r in closed]
+    assert len(keys) == len(set(keys)) and keys
+    current = {(r.subreddit, r.window_start): r for r in final.collect()}
+    for r in closed:
+        # on-time counts are final at emission; late records may still arrive afterwards
+        assert (r.comments, r.commenters) == (current[(r.subreddit, r.window_start)].comments,
+                                              current[(r.subreddit, r.window_start)].commenters)
