@@ -49,6 +49,10 @@ CASES = [
     ("ingest_comments_incremental", O.INGEST_COMMENTS_INCREMENTAL_SQL, 1e-9),
     ("stream_post_sentiment", O.STREAM_POST_SENTIMENT_SQL, SENTIMENT_TOL),
     ("comment_sentiment_daily", O.COMMENT_SENTIMENT_DAILY_SQL, SENTIMENT_TOL),
+    ("stream_upsert_posts", O.STREAM_UPSERT_POSTS_SQL, 1e-9),
+    ("stream_keyword_mentions_daily", O.STREAM_KEYWORD_MENTIONS_DAILY_SQL, 1e-9),
+    ("stream_song_mentions_hourly", O.STREAM_SONG_MENTIONS_HOURLY_SQL, 1e-9),
+    ("stream_comment_counts_hourly", O.STREAM_COMMENT_COUNTS_HOURLY_SQL, 1e-9),
 ]
 
 

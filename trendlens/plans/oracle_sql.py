@@ -423,3 +423,51 @@ SELECT f.subreddit, DATE '1970-01-01' + CAST(floor(f.created_utc / 86400) AS INT
        avg(CASE WHEN s.compound < -0.1 THEN 1.0 ELSE 0.0 END) AS negative_share
 FROM latest_scores s JOIN facts f ON f.comment_id = s.comment_id AND f.ingested_at = s.ingested_at
 GROUP BY ALL"""
+
+STREAM_UPSERT_POSTS_SQL = "SELECT post_id, post_row_id, subreddit, title, score, num_comments, snapshot_ts, " \
+    "first_seen, times_seen FROM (" + UPSERT_LATEST_POSTS_SQL + ")"
+
+_KEYWORD_LIST = """['trend', 'trending', 'viral', 'tiktok', 'blowing up', 'blow up', 'charting', 'billboard',
+  'hit', 'popular', 'streaming boost', 'going viral', 'exploding', 'hot', 'number one', 'rising',
+  'breakout', 'new hit', 'buzz', 'hype', 'hyped', 'fresh']"""
+
+STREAM_KEYWORD_MENTIONS_DAILY_SQL = "WITH " + LATEST_COMMENTS_CTE + """
+SELECT day, keyword, count(*) AS comments, count(DISTINCT subreddit) AS communities FROM (
+  SELECT comment_id, subreddit, DATE '1970-01-01' + CAST(floor(created_utc / 86400) AS INTEGER) AS day,
+         unnest(list_filter(""" + _KEYWORD_LIST + """, lambda k: contains(lower(coalesce(body, '')), k))) AS keyword
+  FROM latest_comments)
+GROUP BY day, keyword"""
+
+_ON_TIME = "epoch_us(ingested_at) <= (created_utc + 86400) * 1000000"
+_HOUR_START = "TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(floor(created_utc / 3600) * 3600 AS BIGINT))"
+
+STREAM_SONG_MENTIONS_HOURLY_SQL = """
+WITH on_time AS (
+  SELECT * FROM comments WHERE """ + _ON_TIME + """
+  QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY ingested_at DESC) = 1),
+songs AS (
+  SELECT comment_id, post_id, """ + _HOUR_START + """ AS window_start,
+         trim(nullif(regexp_extract(
+           coalesce(trim(regexp_replace(regexp_replace(lower(body), '<[^>\\n]*>', '', 'g'), '""" + _WS + """+', ' ', 'g')), ''),
+           '"([^"]+)"', 1), '')) AS song
+  FROM on_time)
+SELECT window_start, song, count(*) AS comments, count(DISTINCT post_id) AS posts
+FROM songs WHERE song IS NOT NULL AND song <> '' GROUP BY window_start, song"""
+
+STREAM_COMMENT_COUNTS_HOURLY_SQL = """
+WITH per_comment AS (
+  SELECT comment_id, bool_or(""" + _ON_TIME + """) AS on_time, max(subreddit) AS subreddit,
+         min(created_utc) AS created_utc
+  FROM comments GROUP BY comment_id),
+authors AS (SELECT DISTINCT comment_id, comment_author FROM comments
+            WHERE """ + _ON_TIME + """ AND comment_author IS NOT NULL),
+windowed AS (SELECT *, """ + _HOUR_START + """ AS window_start FROM per_comment),
+on_counts AS (SELECT subreddit, window_start, count(*) AS comments FROM windowed WHERE on_time GROUP BY ALL),
+commenters AS (SELECT w.subreddit, w.window_start, count(DISTINCT a.comment_author) AS commenters
+               FROM windowed w JOIN authors a ON a.comment_id = w.comment_id WHERE w.on_time GROUP BY ALL),
+late AS (SELECT subreddit, window_start, count(*) AS late FROM windowed WHERE NOT on_time GROUP BY ALL)
+SELECT o.subreddit, o.window_start, o.comments, coalesce(c.commenters, 0) AS commenters,
+       coalesce(l.late, 0) AS late
+FROM on_counts o
+LEFT JOIN commenters c ON c.subreddit IS NOT DISTINCT FROM o.subreddit AND c.window_start = o.window_start
+LEFT JOIN late l ON l.subreddit IS NOT DISTINCT FROM o.subreddit AND l.window_start = o.window_start"""
