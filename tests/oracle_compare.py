@@ -1,7 +1,8 @@
 """Comparing a Spark result with a DuckDB result as multisets of rows."""
 
-import math
 import datetime as dt
+import decimal
+import math
 
 import duckdb
 
@@ -18,6 +19,8 @@ def duckdb_result(tables_dir, sql):
 
 
 def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
@@ -31,6 +34,16 @@ def _sort_key(row):
     return tuple((0, "") if v is None else (1, f"{v:.3f}" if isinstance(v, float) else str(v)) for v in row)
 
 
+def _close(x, y, tol):
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, tol) for a, b in zip(x, y))
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            return x is y
+        return abs(float(x) - float(y)) <= tol * max(1.0, abs(float(y)))
+    return x == y
+
+
 def compare(spark_df, tables_dir, sql, tol=1e-6):
     """Assert equal row multisets; floats within ``tol`` (absolute, or relative for large values)."""
     s_cols = spark_df.columns
@@ -46,4 +59,4 @@ def compare(spark_df, tables_dir, sql, tol=1e-6):
                 if x is not None:
                     assert abs(float(x) - float(y)) <= tol * max(1.0, abs(float(y))), (col, a, b)
             else:
-                assert x == y, (col, a, b)
+                assert _close(x, y, tol), (col, a, b)

@@ -53,6 +53,12 @@ CASES = [
     ("stream_keyword_mentions_daily", O.STREAM_KEYWORD_MENTIONS_DAILY_SQL, 1e-9),
     ("stream_song_mentions_hourly", O.STREAM_SONG_MENTIONS_HOURLY_SQL, 1e-9),
     ("stream_comment_counts_hourly", O.STREAM_COMMENT_COUNTS_HOURLY_SQL, 1e-9),
+    ("join_on_title", O.JOIN_ON_TITLE_SQL, SENTIMENT_TOL),
+    ("join_on_ordinal", O.JOIN_ON_ORDINAL_SQL, SENTIMENT_TOL),
+    ("conform_report_columns", O.CONFORM_REPORT_COLUMNS_SQL, 1e-9),
+    ("one_hot_community", O.ONE_HOT_COMMUNITY_SQL, 1e-9),
+    ("assemble_features", O.ASSEMBLE_FEATURES_SQL, SENTIMENT_TOL),
+    ("sentiment_kde", O.SENTIMENT_KDE_SQL, SENTIMENT_TOL),
 ]
 
 

@@ -471,3 +471,53 @@ SELECT o.subreddit, o.window_start, o.comments, coalesce(c.commenters, 0) AS com
 FROM on_counts o
 LEFT JOIN commenters c ON c.subreddit IS NOT DISTINCT FROM o.subreddit AND c.window_start = o.window_start
 LEFT JOIN late l ON l.subreddit IS NOT DISTINCT FROM o.subreddit AND l.window_start = o.window_start"""
+
+JOIN_ON_TITLE_SQL = "WITH " + SENTIMENT_CTE + """
+SELECT t.post_id AS post_id_x, s.post_id AS post_id_y, t.title, t.song AS song_x, t.artist AS artist_x,
+       t.score, t.num_comments, t.engagement_score, s.avg_compound, s.sentiment_label
+FROM trend t LEFT JOIN sentiment s ON s.title = t.title"""
+
+JOIN_ON_ORDINAL_SQL = "WITH " + SENTIMENT_CTE + """,
+l AS (SELECT row_number() OVER (ORDER BY post_id) AS ordinal, post_id, title, engagement_score FROM trend),
+r AS (SELECT row_number() OVER (ORDER BY post_id) AS ordinal, post_id, title, avg_compound, sentiment_label
+      FROM sentiment)
+SELECT coalesce(l.ordinal, r.ordinal) AS ordinal, l.post_id, l.title, l.engagement_score,
+       r.post_id AS post_id_sent, r.title AS title_sent, r.avg_compound AS avg_compound_sent,
+       r.sentiment_label AS sentiment_label_sent
+FROM l FULL JOIN r ON l.ordinal = r.ordinal"""
+
+CONFORM_REPORT_COLUMNS_SQL = "WITH " + SENTIMENT_CTE + """
+SELECT post_id_x, post_id_y, song_x AS song, artist_x AS artist, trend_keywords FROM joined"""
+
+_COMMUNITY_VEC = """
+categories AS (
+  SELECT list_sort(list_distinct(list(subreddit)))
+         || CASE WHEN count(*) FILTER (WHERE subreddit IS NULL) > 0 THEN [NULL] ELSE [] END AS cats
+  FROM joined),
+encoded AS (
+  SELECT j.*, list_transform(c.cats, lambda k: CASE WHEN k IS NOT DISTINCT FROM j.subreddit THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END)
+           AS community_vec
+  FROM joined j, categories c)"""
+
+ONE_HOT_COMMUNITY_SQL = "WITH " + SENTIMENT_CTE + "," + _COMMUNITY_VEC + """
+SELECT post_id_x, post_id_y, subreddit, community_vec FROM encoded"""
+
+ASSEMBLE_FEATURES_SQL = "WITH " + SENTIMENT_CTE + "," + _COMMUNITY_VEC + """
+SELECT post_id_x, post_id_y,
+       [coalesce(CAST(score AS DOUBLE), 'NaN'::DOUBLE), coalesce(CAST(num_comments AS DOUBLE), 'NaN'::DOUBLE),
+        coalesce(engagement_score, 'NaN'::DOUBLE), coalesce(avg_neg, 'NaN'::DOUBLE),
+        coalesce(avg_neu, 'NaN'::DOUBLE), coalesce(avg_pos, 'NaN'::DOUBLE),
+        coalesce(avg_compound, 'NaN'::DOUBLE)] || community_vec AS features,
+       engagement_label AS label
+FROM encoded"""
+
+SENTIMENT_KDE_SQL = "WITH " + SENTIMENT_CTE + """,
+stats AS (SELECT count(*) AS n, stddev_samp(avg_compound) * pow(count(*), -0.2) AS h,
+                 min(avg_compound) AS lo, max(avg_compound) AS hi FROM report),
+grid AS (SELECT CAST(p AS INTEGER) AS point,
+                CASE WHEN p = 200 THEN hi ELSE lo + (p - 1) * (hi - lo) / 199 END AS x
+         FROM stats, (SELECT unnest(generate_series(1, 200)) AS p) WHERE n >= 2 AND hi > lo)
+SELECT g.point, g.x,
+       sum(exp(-pow(g.x - r.avg_compound, 2) / (2 * s.h * s.h))) / (s.h * sqrt(2 * pi())) * (s.hi - s.lo) / 20
+         AS density
+FROM grid g, report r, stats s GROUP BY g.point, g.x, s.h, s.hi, s.lo"""
