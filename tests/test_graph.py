@@ -140,3 +140,19 @@ def test_top_and_subgraph(spark, small_graph):
     for r in sub:
         assert r.src_size == pytest.approx(5000 * pr[r.src] + 100)
         assert r.dst_label == r.dst
+
+
+def test_exclude_users(spark, small_graph):
+    nodes, edges = G.build_graph(*small_graph, exclude_users=["[deleted]"])
+    pairs = {(r.src, r.dst) for r in edges.collect()}
+    assert not any("[deleted]" in p for p in pairs)
+    assert ("ann", "bob") in pairs
+
+
+def test_exclude_post_author(spark, small_graph):
+    nodes, edges = G.build_graph(*small_graph, exclude_users=["ann"])
+    pairs = {(r.src, r.dst): r.type for r in edges.collect()}
+    assert not any("ann" in p for p in pairs)
+    # comments on ann's post are not re-attributed to anyone
+    assert ("[deleted]", "bob") in pairs and pairs[("[deleted]", "bob")] == "co_comment"
+    assert "ann" not in {r.user for r in nodes.collect()}

@@ -82,3 +82,14 @@ def test_missing_table_and_csv_tables(spark, scratch):
     lexicon = spark.createDataFrame([("good", 2.0), ("bad, really", -1.5)], "token string, valence double")
     write_csv(lexicon, f"{scratch}/lexicon")
     assert sorted(read_table(spark, scratch, "lexicon", fmt="csv").collect()) == sorted(lexicon.collect())
+
+
+def test_fan_out_dedupe(spark):
+    trend = spark.createDataFrame(
+        [(p, "Music", "t", None, None, 1, 1, "", "LOW", 1.0, "/r/x/1/") for p in ("a", "b")], TREND_COLS)
+    sent = spark.createDataFrame(
+        [(p, "https://www.reddit.com/r/x/1/", "t", None, None, 0.0, 1.0, 0.0, 0.0, "neutral") for p in ("a", "b")],
+        SENT_COLS)
+    assert join_trend_sentiment(trend, sent).count() == 4
+    rows = join_trend_sentiment(trend, sent, dedupe=True).collect()
+    assert sorted((r.post_id_x, r.post_id_y) for r in rows) == [("a", "a"), ("b", "a")]

@@ -57,3 +57,13 @@ def test_permalink_and_sentiment_label(spark):
     rows = df.select(E.normalize_permalink("p").alias("p"), E.sentiment_label("c").alias("l")).collect()
     assert [r["p"] for r in rows] == ["https://www.reddit.com/r/a/b/", "https://x/y", "", "x"]
     assert [r["l"] for r in rows] == ["neutral", "neutral", "positive", "negative"]
+
+
+def test_whole_word_options(spark):
+    df = spark.createDataFrame([("white photo by ana",), ("baby shark hit",), ("a hit from bo",)], "t string")
+    rows = df.select(T.trend_keywords("t", whole_word=True).alias("k"),
+                     T.extract_artist("t", whole_word=True).alias("a"),
+                     T.extract_artist("t").alias("a_any")).collect()
+    assert [r.k for r in rows] == ["", "hit", "hit"]
+    assert [r.a for r in rows] == ["ana", None, "bo"]
+    assert rows[1].a_any == "shark hit"

@@ -26,6 +26,8 @@ SONG = r'"([^"]+)"'
 # Input is cleaned text, so it is lower case; dotless i and long s are the two non-ASCII letters
 # that a case-insensitive [a-z] also accepts.
 ARTIST = r"(?:by|from) ([a-z0-9 .'ıſ-]+)"
+# The same, with 'by' or 'from' as whole words only.
+ARTIST_WHOLE_WORD = r"\b(?:by|from) ([a-z0-9 .'ıſ-]+)"
 # ASCII punctuation at either end of a token.
 _PUNCT_CLASS = "".join("\\" + ch for ch in string.punctuation)
 EDGE_PUNCTUATION = f"^[{_PUNCT_CLASS}]+|[{_PUNCT_CLASS}]+$"
@@ -71,22 +73,32 @@ def extract_song(c: str | Column = "clean_text") -> Column:
     return _first_group(_col(c), SONG)
 
 
-def extract_artist(c: str | Column = "clean_text") -> Column:
-    """The run after the leftmost 'by ' or 'from ' (even inside a word), stripped; null when none."""
-    return _first_group(_col(c), ARTIST)
+def extract_artist(c: str | Column = "clean_text", whole_word: bool = False) -> Column:
+    """The run after the leftmost 'by ' or 'from ' (even inside a word), stripped; null when none.
+
+    With ``whole_word`` the marker must start a word ('baby ' no longer counts).
+    """
+    return _first_group(_col(c), ARTIST_WHOLE_WORD if whole_word else ARTIST)
 
 
 def keyword_array(c: str | Column = "clean_text",
-                  keywords: Sequence[str] = TREND_KEYWORDS) -> Column:
-    """The keywords that occur as substrings of ``c``, in list order (overlaps all count)."""
+                  keywords: Sequence[str] = TREND_KEYWORDS, whole_word: bool = False) -> Column:
+    """The keywords that occur as substrings of ``c``, in list order (overlaps all count).
+
+    With ``whole_word`` a keyword must stand as whole words ('white' no longer tags 'hit').
+    """
     text = F.coalesce(_col(c), F.lit(""))
+    if whole_word:
+        import re
+        hits = [F.when(text.rlike(r"(?U)\b" + re.escape(k) + r"\b"), F.lit(k)) for k in keywords]
+        return F.filter(F.array(*hits), lambda k: k.isNotNull())
     return F.filter(F.array(*[F.lit(k) for k in keywords]), lambda k: F.contains(text, k))
 
 
 def trend_keywords(c: str | Column = "clean_text",
-                   keywords: Sequence[str] = TREND_KEYWORDS) -> Column:
+                   keywords: Sequence[str] = TREND_KEYWORDS, whole_word: bool = False) -> Column:
     """Matched keywords joined with ', '; '' when none matches."""
-    return F.array_join(keyword_array(c, keywords), ", ")
+    return F.array_join(keyword_array(c, keywords, whole_word), ", ")
 
 
 def split_keywords(c: str | Column = "trend_keywords") -> Column:

@@ -67,7 +67,7 @@ def graph_nodes(post_authors: DataFrame, comment_rows: DataFrame) -> DataFrame:
 
 
 def author_comment_edges(counts: DataFrame, post_authors: DataFrame,
-                         min_edge_weight: int = 1) -> DataFrame:
+                         min_edge_weight: int = 1, exclude_users=()) -> DataFrame:
     """Undirected (src, dst, weight) from commenter counts joined to each post's author.
 
     Skips commenters that are '[deleted]', empty or the post author; applies ``min_edge_weight``
@@ -75,6 +75,8 @@ def author_comment_edges(counts: DataFrame, post_authors: DataFrame,
     """
     per_post = counts.join(post_authors.select("post_id", "post_author"), "post_id", "left").select(
         F.coalesce(F.col("post_author"), F.lit(DELETED)).alias("author"), "commenter", "n")
+    if exclude_users:
+        per_post = per_post.where(~F.col("author").isin(list(exclude_users)))
     directed = (per_post.where((F.col("commenter") != DELETED) & (F.col("commenter") != "")
                                & (F.col("commenter") != F.col("author")))
                 .groupBy("author", "commenter").agg(F.sum("n").alias("n"))
@@ -114,14 +116,18 @@ def interaction_edges(author_edges: DataFrame, co_edges: DataFrame) -> DataFrame
             .agg(F.sum("weight").cast("long").alias("weight"), F.min("type").alias("type")))
 
 
-def build_graph(post_authors: DataFrame, comment_rows: DataFrame, min_edge_weight: int = 1):
+def build_graph(post_authors: DataFrame, comment_rows: DataFrame, min_edge_weight: int = 1,
+                exclude_users=()):
     """Nodes and edges from per-post authors and (post_id, comment_author) rows.
 
-    The (post, commenter) counts feed the nodes and both edge kinds, so they are materialised
-    once in the checkpoint folder.
+    ``exclude_users`` (for example '[deleted]' or known bot accounts) are left out of the graph
+    entirely: they form no node and no edge, as commenter or as post author. The (post, commenter) counts feed the nodes and both edge kinds, so
+    they are materialised once in the checkpoint folder.
     """
+    if exclude_users:
+        comment_rows = comment_rows.where(~F.col("comment_author").isin(list(exclude_users)))
     counts = cut_lineage(commenter_counts(comment_rows))
-    edges = interaction_edges(author_comment_edges(counts, post_authors, min_edge_weight),
+    edges = interaction_edges(author_comment_edges(counts, post_authors, min_edge_weight, exclude_users),
                               co_comment_edges(counts))
     nodes = graph_nodes(post_authors, counts.select("post_id", F.col("commenter").alias("comment_author")))
     ends = edges.select(F.col("src").alias("user")).unionByName(edges.select(F.col("dst").alias("user")))
@@ -129,6 +135,8 @@ def build_graph(post_authors: DataFrame, comment_rows: DataFrame, min_edge_weigh
                                            F.lit(False).alias("is_commenter")))
              .groupBy("user").agg(F.max("is_author").alias("is_author"),
                                   F.max("is_commenter").alias("is_commenter")))
+    if exclude_users:
+        nodes = nodes.where(~F.col("user").isin(list(exclude_users)))
     return nodes, edges
 
 

@@ -45,13 +45,19 @@ def _suffixed(left: DataFrame, right: DataFrame, key: str, left_cols, right_cols
     return lsel, rsel, name
 
 
-def join_trend_sentiment(trend: DataFrame, sentiment: DataFrame) -> DataFrame:
+def join_trend_sentiment(trend: DataFrame, sentiment: DataFrame, dedupe: bool = False) -> DataFrame:
     """Left join of trend rows to sentiment rows on the normalised permalink.
 
     Empty permalinks never match; a permalink held by k rows on each side gives k x k rows.
-    Columns present on both sides (other than permalink) get ``_x`` (trend) and ``_y`` (sentiment).
+    With ``dedupe`` only the sentiment row with the smallest post_id per permalink is joined, so
+    every trend row gives exactly one row. Columns present on both sides (other than permalink)
+    get ``_x`` (trend) and ``_y`` (sentiment).
     """
     left = trend.select(*TREND_SIDE, normalize_permalink("permalink").alias("permalink"))
+    if dedupe:
+        sentiment = (sentiment.groupBy("permalink").agg(F.min(F.struct("post_id", *[
+            c for c in SENTIMENT_SIDE if c != "post_id"])).alias("_first"))
+            .select("permalink", "_first.*"))
     right = sentiment.select(*SENTIMENT_SIDE, F.col("permalink").alias("_rkey"))
     lsel, rsel, name = _suffixed(left, right, "permalink", TREND_SIDE, SENTIMENT_SIDE, "_x", "_y")
     lsel.append(F.col("permalink"))
