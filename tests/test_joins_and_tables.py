@@ -46,10 +46,14 @@ def test_current_posts_batches_commute(spark, scratch):
     whole = CurrentPostsTable(spark, f"{scratch}/whole")
     whole.upsert(spark.createDataFrame(records, POSTS))
     split = CurrentPostsTable(spark, f"{scratch}/split")
-    for part in (records[3:], records[:2], records[2:3], records[:2]):
+    for i, part in enumerate((records[3:], records[:2], records[2:3], records[:2])):
         split.upsert(spark.createDataFrame(part, POSTS))
+        if i == 1:
+            split.compact()
     a = sorted(whole.read().collect())
     assert a == sorted(split.read().collect())
+    split.compact()
+    assert a == sorted(split.read().collect())
     p = [r for r in a if r.post_id == "p"][0]
     assert (p.post_row_id, p.score, p.times_seen, p.first_seen) == (5, None, 3, datetime(2026, 3, 1, 1))
 

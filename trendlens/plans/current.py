@@ -1,9 +1,16 @@
 """A persistent current-posts table, one row per post, upserted batch by batch.
 
-Storage is plain Parquet plus a commit log (``sources.commit_log``): each upsert writes a complete
-new version into a new folder and then commits it. Readers use the newest committed version, so a
-failed write is never seen, nothing is ever deleted, and a retried batch produces the same table
-(the merge is a pure function of the union of all batches, see ``merge_current_posts``).
+The table is merge-on-read over a commit log (``sources.commit_log``):
+
+- ``upsert`` writes only the batch's listing records into a new folder and commits it, so an
+  upsert costs O(batch) however large the table is;
+- ``read`` folds the newest committed snapshot and every batch committed after it with
+  ``merge_current_posts`` (newest record per post, first sighting, number of distinct snapshots);
+- ``compact`` writes that fold as a new snapshot, so later reads start from it.
+
+The fold depends only on the set of records, so batches may arrive in any order or split, and a
+batch applied twice changes nothing. Nothing is ever deleted; an interrupted write is never
+committed and so never read.
 """
 
 from __future__ import annotations
@@ -18,6 +25,8 @@ from trendlens.sources.posts import merge_current_posts
 CURRENT_COLUMNS = ["post_id", "post_row_id", "subreddit", "title", "text", "author", "score",
                    "num_comments", "created_utc", "url", "permalink", "listing_rank", "snapshot_ts",
                    "first_seen", "times_seen"]
+SNAPSHOT = "snapshot"
+BATCH = "batch"
 
 
 class CurrentPostsTable:
@@ -26,37 +35,56 @@ class CurrentPostsTable:
         self.path = path.rstrip("/")
         self.log = CommitLog(spark, self.path)
 
-    def _version(self) -> int | None:
-        versions = self.log.committed()
-        return max(versions) if versions else None
+    def _entries(self) -> list[tuple[int, str]]:
+        return sorted(self.log.committed().items())
 
-    def _read_version(self, version: int):
-        base = self.log.committed()[version]
-        return (self.spark.read.parquet(f"{base}/current"), self.spark.read.parquet(f"{base}/sightings"))
+    def _fold(self) -> tuple[DataFrame | None, DataFrame | None, int | None]:
+        entries = self._entries()
+        if not entries:
+            return None, None, None
+        snapshots = [(k, f) for k, f in entries if f.rsplit("/", 1)[-1].startswith(SNAPSHOT)]
+        current = sightings = None
+        start = -1
+        if snapshots:
+            start, folder = snapshots[-1]
+            current = self.spark.read.parquet(f"{folder}/current")
+            sightings = self.spark.read.parquet(f"{folder}/sightings")
+        batches = [f for k, f in entries if k > start and f.rsplit("/", 1)[-1].startswith(BATCH)]
+        if batches:
+            rows = self.spark.read.schema(POSTS).parquet(*batches)
+            current, sightings = merge_current_posts(rows, current, sightings)
+        return current, sightings, entries[-1][0]
 
     def read(self) -> DataFrame:
-        """The committed table (empty with the table's schema before the first upsert)."""
-        version = self._version()
-        if version is None:
+        """The table (empty, with its schema, before the first upsert)."""
+        current, _, _ = self._fold()
+        if current is None:
             empty = self.spark.createDataFrame([], POSTS)
-            return empty.select(*[c for c in POSTS.fieldNames()],
+            return empty.select(*POSTS.fieldNames(),
                                 F.lit(None).cast("timestamp_ntz").alias("first_seen"),
                                 F.lit(None).cast("long").alias("times_seen")).select(*CURRENT_COLUMNS)
-        current, _ = self._read_version(version)
         return current.select(*CURRENT_COLUMNS)
 
+    def _next_key(self) -> int:
+        entries = self._entries()
+        return entries[-1][0] + 1 if entries else 0
+
     def upsert(self, batch: DataFrame, batch_id: int | None = None) -> int:
-        """Merge ``batch`` (rows with the posts schema) and commit a new version; returns it."""
-        version = self._version()
-        if version is None:
-            current, sightings = None, None
-            new_version = 0
-        else:
-            current, sightings = self._read_version(version)
-            new_version = version + 1
-        merged, seen = merge_current_posts(batch.select(*POSTS.fieldNames()), current, sightings)
-        base = self.log.new_folder(f"v{new_version}")
-        seen.write.parquet(f"{base}/sightings")
-        merged.select(*CURRENT_COLUMNS).write.parquet(f"{base}/current")
-        self.log.commit(new_version, base)
-        return new_version
+        """Commit a batch of listing records (rows with the posts schema); returns its log key."""
+        key = self._next_key()
+        folder = self.log.new_folder(f"{BATCH}-{key}")
+        batch.select(*POSTS.fieldNames()).write.parquet(folder)
+        self.log.commit(key, folder)
+        return key
+
+    def compact(self) -> int | None:
+        """Write the current fold as a snapshot that later reads start from; returns its key."""
+        current, sightings, _ = self._fold()
+        if current is None:
+            return None
+        key = self._next_key()
+        folder = self.log.new_folder(f"{SNAPSHOT}-{key}")
+        sightings.write.parquet(f"{folder}/sightings")
+        current.select(*CURRENT_COLUMNS).write.parquet(f"{folder}/current")
+        self.log.commit(key, folder)
+        return key
