@@ -139,3 +139,31 @@ def test_models_meet_quality_gate(spark, sf001):
         assert rows and rows[0].accuracy >= majority - 0.02
         support = {r["class"]: r.support for r in rows if "avg" not in r["class"]}
         assert support == dict(counts)
+
+
+def test_thread_coverage(spark, sf001):
+    threads = pq.read_table(f"{sf001}/threads.parquet").to_pylist()
+    chosen = {}
+    for t in threads:
+        if t["http_status"] == 200:
+            best = chosen.get(t["post_id"])
+            if best is None or (t["fetched_at"], t["fetch_id"]) > (best["fetched_at"], best["fetch_id"]):
+                chosen[t["post_id"]] = t
+    tree = set()
+    for post_id, t in chosen.items():
+        flat = _flatten(t["payload"])
+        if isinstance(flat, list):
+            tree |= {(post_id, cid) for cid, *_ in flat if cid is not None}
+    latest = {}
+    for c in pq.read_table(f"{sf001}/comments.parquet").to_pylist():
+        if c["comment_id"] not in latest or c["ingested_at"] > latest[c["comment_id"]]["ingested_at"]:
+            latest[c["comment_id"]] = c
+    archive = {(c["post_id"], cid) for cid, c in latest.items()}
+    want = {}
+    for key in tree | archive:
+        row = want.setdefault(key[0], [0, 0, 0])
+        row[0] += key in tree
+        row[1] += key in archive
+        row[2] += key in tree and key in archive
+    got = {r.post_id: [r.tree_comments, r.archive_comments, r.in_both] for r in runs.thread_coverage(spark, sf001).collect()}
+    assert got == want

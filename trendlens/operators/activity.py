@@ -119,3 +119,21 @@ def approx_engagement_quartiles(engagement: DataFrame, accuracy: int = QUANTILE_
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("engagement_label", "n", F.col("_q")[0].alias("q1"),
                     F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")))
+
+
+def thread_coverage(thread_comments: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per post: comments in its latest downloaded tree, in the archive (latest versions), and in both.
+
+    ``thread_comments`` is the flat output of ``extract_thread_comments``. Both sides are reduced
+    to (post_id, comment_id) before meeting, and the counts are taken per post after one join on
+    the comment key, so a post with a huge thread is no more expensive than others.
+    """
+    tree = thread_comments.where(F.col("comment_id").isNotNull()).select(
+        "post_id", "comment_id", F.lit(True).alias("in_tree")).distinct()
+    archive = latest_comments(comments.select("comment_id", "post_id", "ingested_at")).select(
+        "post_id", "comment_id", F.lit(True).alias("in_archive"))
+    both = tree.join(archive, ["post_id", "comment_id"], "full")
+    return both.groupBy("post_id").agg(
+        F.count(F.when(F.col("in_tree"), True)).alias("tree_comments"),
+        F.count(F.when(F.col("in_archive"), True)).alias("archive_comments"),
+        F.count(F.when(F.col("in_tree") & F.col("in_archive"), True)).alias("in_both"))

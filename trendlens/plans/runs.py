@@ -478,3 +478,12 @@ def comment_sentiment_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     from trendlens.operators.insights import comment_sentiment_daily as run
     t = Tables(spark, tables_dir)
     return run(t.comments(), t.lexicon(), t.modifiers())
+
+
+def thread_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per post, comments in the latest downloaded tree versus the comment archive."""
+    from trendlens.operators.activity import thread_coverage as run
+    from trendlens.sources.threads import extract_thread_comments as extract
+    t = Tables(spark, tables_dir)
+    tree, _ = extract(t.threads())
+    return run(tree, t.comments())
