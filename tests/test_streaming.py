@@ -92,3 +92,46 @@ def test_closed_windows_are_emitted_once(spark, split_dirs, scratch):
         # on-time counts are final at emission; late records may still arrive afterwards
         assert (r.comments, r.commenters) == (current[(r.subreddit, r.window_start)].comments,
                                               current[(r.subreddit, r.window_start)].commenters)
+
+
+@pytest.mark.parametrize("job,runner", [
+    ("ingest_comments", "ingest_comments_incremental"),
+    ("comment_counts_hourly", "stream_comment_counts_hourly"),
+])
+def test_compacted_logs_match_batch(spark, split_dirs, scratch, job, runner):
+    src, files, _ = split_dirs
+    out = f"{scratch}/{job}-compacted"
+    # one file per micro-batch and a snapshot every two batches; the restart replays nothing
+    result = getattr(jobs, job)(spark, files, out, max_files_per_trigger=1, compact_after=2)
+    again = getattr(jobs, job)(spark, files, out, max_files_per_trigger=1, compact_after=2)
+    whole = getattr(runs, runner)(spark, src)
+    cols = whole.columns
+    assert _rows(result.select(*cols)) == _rows(whole)
+    assert _rows(again.select(*cols)) == _rows(whole)
+    log = f"{out}/comments" if job == "ingest_comments" else f"{out}/hourly_counts"
+    assert any(n.startswith("snapshot-") for n in os.listdir(f"{log}/_snapshots"))
+
+
+def test_log_compaction_keeps_every_row(spark, scratch):
+    from trendlens.streaming.log_table import MergeOnReadLog
+    log = MergeOnReadLog(spark, f"{scratch}/small-log", "k long, v string")
+    assert log.compact() is None
+    for batch_id, rows in enumerate([[(1, "a")], [(2, "b"), (2, "b")], [(3, None)]]):
+        log.append(spark.createDataFrame(rows, log.schema), batch_id)
+    assert log.compact() == 2
+    assert log.compact() == 2
+    # a replayed batch id is skipped, a new one is read after the snapshot
+    log.append(spark.createDataFrame([(9, "z")], log.schema), 1)
+    log.append(spark.createDataFrame([(4, "d")], log.schema), 3)
+    rows = sorted(log.rows().collect(), key=lambda r: (r.k, r.v or ""))
+    assert [(r.k, r.v) for r in rows] == [(1, "a"), (2, "b"), (2, "b"), (3, None), (4, "d")]
+
+
+def test_current_posts_stream_compacts(spark, split_dirs, scratch):
+    src, files, _ = split_dirs
+    cols = jobs.UPSERT_STREAM_COLUMNS
+    batch = runs.upsert_latest_posts(spark, src).select(*cols)
+    out = f"{scratch}/upsert-compacted"
+    streamed = jobs.upsert_posts(spark, files, out, max_files_per_trigger=1, compact_after=2)
+    assert _rows(streamed) == _rows(batch)
+    assert any(n.startswith("snapshot-") for n in os.listdir(f"{out}/current_posts"))

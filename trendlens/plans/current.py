@@ -55,6 +55,12 @@ class CurrentPostsTable:
             current, sightings = merge_current_posts(rows, current, sightings)
         return current, sightings, entries[-1][0]
 
+    def pending(self) -> int:
+        """Batches committed after the newest snapshot (all batches when there is none)."""
+        entries = self._entries()
+        start = max((k for k, f in entries if f.rsplit("/", 1)[-1].startswith(SNAPSHOT)), default=-1)
+        return sum(1 for k, f in entries if k > start and f.rsplit("/", 1)[-1].startswith(BATCH))
+
     def read(self) -> DataFrame:
         """The table (empty, with its schema, before the first upsert)."""
         current, _, _ = self._fold()

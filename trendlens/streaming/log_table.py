@@ -6,6 +6,12 @@ failure is applied once. Readers fold all committed folders with a reducer that
 the set of rows (latest version per key, distinct counts, sums), so the result is the same for any
 split of the input into batches and any arrival order. Writes cost O(batch); the fold is one
 partial aggregation over the log.
+
+A long-running stream leaves one small folder per micro-batch. ``compact`` rewrites every row
+committed so far into one snapshot folder (committed in a second log under the last batch id it
+covers); reads then start from the newest snapshot and add only the batches after it. With
+``compact_after`` set, ``append`` compacts on its own once that many batches follow the newest
+snapshot. The snapshot holds exactly the committed rows, so every fold is unchanged by it.
 """
 
 from __future__ import annotations
@@ -19,12 +25,24 @@ from trendlens.sources.commit_log import CommitLog
 
 class MergeOnReadLog:
     def __init__(self, spark: SparkSession, path: str, schema,
-                 reducer: Callable[[DataFrame], DataFrame] | None = None):
+                 reducer: Callable[[DataFrame], DataFrame] | None = None,
+                 compact_after: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.reducer = reducer or (lambda rows: rows)
+        self.compact_after = compact_after
         self.log = CommitLog(spark, self.path)
+        self.snapshots = CommitLog(spark, f"{self.path}/_snapshots")
+
+    def _layout(self, batches: dict[int, str]) -> tuple[int, list[str]]:
+        """Last batch id covered by the newest snapshot (-1 without one) and the folders to read."""
+        snapshots = self.snapshots.committed()
+        if not snapshots:
+            return -1, [f for _, f in sorted(batches.items())]
+        covered = max(snapshots)
+        later = [f for k, f in sorted(batches.items()) if k > covered]
+        return covered, [snapshots[covered], *later]
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's rows once per batch id."""
@@ -33,14 +51,35 @@ class MergeOnReadLog:
         folder = self.log.new_folder(f"batch-{int(batch_id)}")
         batch.write.parquet(folder)
         self.log.commit(batch_id, folder)
+        if self.compact_after:
+            batches = self.log.committed()
+            covered, _ = self._layout(batches)
+            if sum(1 for k in batches if k > covered) >= self.compact_after:
+                self.compact()
 
-    def rows(self) -> DataFrame:
-        """Every committed row."""
-        folders = sorted(self.log.committed().values())
+    def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def rows(self) -> DataFrame:
+        """Every committed row."""
+        return self._read(self._layout(self.log.committed())[1])
+
     def read(self) -> DataFrame:
         """The current table: the reducer applied to every committed row."""
         return self.reducer(self.rows())
+
+    def compact(self) -> int | None:
+        """Write every committed row into one snapshot; returns the last batch id it covers."""
+        batches = self.log.committed()
+        if not batches:
+            return None
+        covered, folders = self._layout(batches)
+        last = max(batches)
+        if last <= covered:
+            return covered
+        folder = self.snapshots.new_folder(f"snapshot-{last}")
+        self._read(folders).write.parquet(folder)
+        self.snapshots.commit(last, folder)
+        return last
