@@ -45,6 +45,7 @@ CASES = [
     ("correlation_matrix", O.CORRELATION_MATRIX_SQL, 1e-6),
     ("community_sentiment_summary", O.COMMUNITY_SENTIMENT_SUMMARY_SQL, SENTIMENT_TOL),
     ("keyword_engagement", O.KEYWORD_ENGAGEMENT_SQL, SENTIMENT_TOL),
+    ("artist_sentiment", O.ARTIST_SENTIMENT_SQL, SENTIMENT_TOL),
     ("stream_trend_tagging", O.STREAM_TREND_TAGGING_SQL, 1e-9),
     ("ingest_comments_incremental", O.INGEST_COMMENTS_INCREMENTAL_SQL, 1e-9),
     ("stream_post_sentiment", O.STREAM_POST_SENTIMENT_SQL, SENTIMENT_TOL),

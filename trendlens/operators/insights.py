@@ -62,6 +62,29 @@ def community_sentiment_summary(trend: DataFrame, sentiment: DataFrame) -> DataF
         F.count(F.when(label == "negative", True)).alias("negative"))
 
 
+def artist_sentiment(trend: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Per artist named in trend posts: how the comments received those posts.
+
+    ``posts`` counts the trend posts naming the artist and ``avg_engagement`` averages all of them;
+    ``scored_posts``, ``avg_compound`` and the ``positive`` / ``negative`` label counts cover only
+    the posts with at least one scored comment, so posts nobody commented on do not pull the mean
+    towards zero. ``sentiment`` must carry the per-post ``comments`` count. The grouping aggregates
+    partially before its shuffle, so an artist named in a large share of the posts is no hot spot.
+    """
+    named = trend.where(F.col("artist").isNotNull() & (F.col("artist") != ""))
+    rows = named.select("post_id", "artist", "engagement_score").join(
+        sentiment.select("post_id", "avg_compound", "sentiment_label", "comments"), "post_id")
+    scored = F.coalesce(F.col("comments"), F.lit(0)) > 0
+    label = F.col("sentiment_label")
+    return rows.groupBy("artist").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count(F.when(scored, True)).alias("scored_posts"),
+        F.avg(F.when(scored, F.col("avg_compound"))).alias("avg_compound"),
+        F.count(F.when(scored & (label == "positive"), True)).alias("positive"),
+        F.count(F.when(scored & (label == "negative"), True)).alias("negative"),
+        F.avg("engagement_score").alias("avg_engagement"))
+
+
 def influencer_sentiment(top: DataFrame, trend_comment_rows: DataFrame, scored: DataFrame) -> DataFrame:
     """How much and how positively each top user comments on trend posts.
 

@@ -368,6 +368,15 @@ SELECT t.subreddit, count(*) AS trend_posts, count(CASE WHEN s.comments > 0 THEN
        count(*) FILTER (WHERE s.sentiment_label = 'negative') AS negative
 FROM sentiment s JOIN trend t ON t.post_id = s.post_id GROUP BY t.subreddit"""
 
+ARTIST_SENTIMENT_SQL = "WITH " + SENTIMENT_CTE + """
+SELECT t.artist, count(*) AS posts, count(CASE WHEN s.comments > 0 THEN 1 END) AS scored_posts,
+       avg(CASE WHEN s.comments > 0 THEN s.avg_compound END) AS avg_compound,
+       count(*) FILTER (WHERE s.comments > 0 AND s.sentiment_label = 'positive') AS positive,
+       count(*) FILTER (WHERE s.comments > 0 AND s.sentiment_label = 'negative') AS negative,
+       avg(t.engagement_score) AS avg_engagement
+FROM sentiment s JOIN trend t ON t.post_id = s.post_id
+WHERE t.artist IS NOT NULL AND t.artist <> '' GROUP BY t.artist"""
+
 KEYWORD_ENGAGEMENT_SQL = "WITH " + SENTIMENT_CTE + """
 SELECT keyword, count(*) AS posts, avg(engagement_score) AS avg_engagement, avg(avg_compound) AS avg_compound,
        avg(CASE WHEN engagement_label = 'TRENDING' THEN 1.0 ELSE 0.0 END) AS share_trending

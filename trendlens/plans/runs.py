@@ -413,6 +413,14 @@ def community_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFra
     return run(trend, sentiment)
 
 
+def artist_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trendlens.operators.insights import artist_sentiment as run
+    t = Tables(spark, tables_dir)
+    trend = _trend(t)
+    sentiment = S.sentiment_dataset(trend, t.comments(), t.lexicon(), t.modifiers(), keep_counts=True)
+    return run(trend, sentiment)
+
+
 def influencer_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     from trendlens.operators.insights import influencer_sentiment as run
     t = Tables(spark, tables_dir)
