@@ -46,16 +46,17 @@ class MergeOnReadLog:
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's rows once per batch id."""
-        if int(batch_id) in self.log.committed():
+        batches = self.log.committed()
+        if int(batch_id) in batches:
             return
         folder = self.log.new_folder(f"batch-{int(batch_id)}")
         batch.write.parquet(folder)
         self.log.commit(batch_id, folder)
         if self.compact_after:
-            batches = self.log.committed()
+            batches[int(batch_id)] = folder
             covered, _ = self._layout(batches)
             if sum(1 for k in batches if k > covered) >= self.compact_after:
-                self.compact()
+                self.compact(batches)
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -70,9 +71,9 @@ class MergeOnReadLog:
         """The current table: the reducer applied to every committed row."""
         return self.reducer(self.rows())
 
-    def compact(self) -> int | None:
+    def compact(self, batches: dict[int, str] | None = None) -> int | None:
         """Write every committed row into one snapshot; returns the last batch id it covers."""
-        batches = self.log.committed()
+        batches = self.log.committed() if batches is None else batches
         if not batches:
             return None
         covered, folders = self._layout(batches)
