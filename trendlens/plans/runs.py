@@ -87,8 +87,8 @@ def stage_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- lazy building blocks shared by the runners --------------------------------------------------
 
-def _trend(t: Tables) -> DataFrame:
-    return TR.trend_dataset(t.posts())
+def _trend(t: Tables, columns: list[str] | None = None) -> DataFrame:
+    return TR.trend_dataset(t.posts(), columns=columns)
 
 
 def _sentiment(t: Tables, trend: DataFrame | None = None) -> DataFrame:
@@ -124,7 +124,7 @@ def score_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trend_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return J.trend_comments(_trend(t), t.comments())
+    return J.trend_comments(_trend(t, ["post_id", "permalink"]), t.comments())
 
 
 def sentiment_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,13 +228,13 @@ def graph_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def author_comment_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    rows = J.trend_comments(_trend(t), t.comments())
+    rows = J.trend_comments(_trend(t, ["post_id", "permalink"]), t.comments())
     return G.author_comment_edges(G.commenter_counts(rows), I.post_authors(t.posts()))
 
 
 def co_comment_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    rows = J.trend_comments(_trend(t), t.comments())
+    rows = J.trend_comments(_trend(t, ["post_id", "permalink"]), t.comments())
     return G.co_comment_edges(G.commenter_counts(rows))
 
 

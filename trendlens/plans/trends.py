@@ -13,6 +13,8 @@ from trendlens.sources.posts import current_posts
 
 POST_COLUMNS = ["post_id", "subreddit", "title", "text", "author", "score", "num_comments",
                 "created_utc", "url", "permalink"]
+# Post columns that relevance and engagement tagging read.
+TAG_INPUTS = ["post_id", "title", "text", "score", "num_comments"]
 TREND_COLUMNS = POST_COLUMNS + ["full_text", "clean_text", "song", "artist",
                                 "trend_keywords", "engagement_label", "engagement_score"]
 
@@ -57,10 +59,18 @@ def post_engagement(posts: DataFrame) -> DataFrame:
                           E.engagement_score().alias("engagement_score"))
 
 
-def trend_dataset(posts: DataFrame, keywords: Sequence[str] = T.TREND_KEYWORDS) -> DataFrame:
-    """Current posts that name a song or carry a trend keyword, with all derived columns."""
-    tagged = add_trend_columns(cleaned_posts(posts), keywords)
-    return tagged.where(is_trend_relevant()).select(*TREND_COLUMNS)
+def trend_dataset(posts: DataFrame, keywords: Sequence[str] = T.TREND_KEYWORDS,
+                  columns: Sequence[str] | None = None) -> DataFrame:
+    """Current posts that name a song or carry a trend keyword, with all derived columns.
+
+    ``columns`` narrows the result for jobs that need only a few of the trend columns; post
+    columns outside it and outside the tagging inputs are then never read from the scan.
+    """
+    columns = list(TREND_COLUMNS if columns is None else columns)
+    read = [c for c in POST_COLUMNS if c in columns or c in TAG_INPUTS]
+    current = current_posts(posts, read).select(*read)
+    tagged = add_trend_columns(add_clean_columns(current), keywords)
+    return tagged.where(is_trend_relevant()).select(*columns)
 
 
 def trend_dataset_from_cleaned(cleaned: DataFrame,
