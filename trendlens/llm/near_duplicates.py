@@ -20,10 +20,11 @@ WIDTH = 5
 BANDS, ROWS = 32, 4
 #: Low bits kept of each minimum for the estimate.
 BITS = 2
-#: Candidates estimated this far below the least similarity are dropped: over five standard deviations.
-MARGIN = 0.25
-
-_LONGS = BANDS * ROWS * BITS // 64
+#: Minima of the longer signature, which only documents in a shared bucket get.
+FINE = 2048
+#: Candidates estimated this far below the least similarity are dropped, by the short and by the long
+#: signature: each over five standard deviations.
+MARGIN, FINE_MARGIN = 0.25, 0.06
 
 
 def shingle_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,49 +52,71 @@ def _distinct(hashes: np.ndarray) -> np.ndarray:
     return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])] if len(hashes) else hashes
 
 
+def minima(hashes: np.ndarray, offsets: np.ndarray, count: int) -> np.ndarray:
+    """The least value of each of ``count`` hash functions over each text: one row per function."""
+    rng, full = np.random.default_rng(count), np.flatnonzero(np.diff(offsets))
+    factors = rng.integers(0, 1 << 31, count, np.uint32) * np.uint32(2) + np.uint32(1)
+    shifts = rng.integers(0, 1 << 32, count, np.uint32)
+    out = np.zeros((count, len(offsets) - 1), np.uint32)
+    if len(full):
+        short, value = (hashes >> np.uint64(32)).astype(np.uint32), np.empty(len(hashes), np.uint32)
+        for k in range(count):
+            np.multiply(short, factors[k], out=value)
+            np.add(value, shifts[k], out=value)
+            np.bitwise_xor(value, value >> np.uint32(16), out=value)
+            np.multiply(value, np.uint32(0x85EBCA6B), out=value)
+            out[k, full] = np.minimum.reduceat(value, offsets[full])
+    return out
+
+
+def pack_low_bits(least: np.ndarray) -> pa.Array:
+    """``BITS`` bits of every minimum of a text, packed into an array of longs."""
+    low = ((least * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)).astype(np.uint64)
+    packed = np.zeros((least.shape[1], len(least) * BITS // 64), np.uint64)
+    for k in range(len(least)):
+        packed[:, k * BITS // 64] |= low[k] << np.uint64(k * BITS % 64)
+    return _longs(packed)
+
+
+def _longs(rows: np.ndarray) -> pa.Array:
+    flat = pa.array(np.ascontiguousarray(rows).reshape(-1).view(np.int64))
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), flat)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rng = np.random.default_rng(7)
-    factors = rng.integers(0, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
-    shifts = rng.integers(0, 1 << 32, BANDS * ROWS, np.uint32)
     for batch in batches:
         for part in slices(batch):
             hashes, offsets = shingle_hashes(part.column(1))
-            n, full = len(part), np.flatnonzero(np.diff(offsets))
+            n = len(part)
             size, total, folded = np.zeros(n, np.int64), np.zeros(n, np.uint64), np.zeros(n, np.uint64)
-            for row in full:
+            for row in np.flatnonzero(np.diff(offsets)):
                 own = _distinct(hashes[offsets[row]: offsets[row + 1]])
                 size[row], total[row], folded[row] = len(own), own.sum(), np.bitwise_xor.reduce(mix(own))
-            minima = np.zeros((len(factors), n), np.uint32)
-            if len(full):
-                short, value = (hashes >> np.uint64(32)).astype(np.uint32), np.empty(len(hashes), np.uint32)
-                for k in range(len(factors)):
-                    np.multiply(short, factors[k], out=value)
-                    np.add(value, shifts[k], out=value)
-                    minima[k, full] = np.minimum.reduceat(value, offsets[full])
-            by_band = minima.reshape(BANDS, ROWS, n).astype(np.uint64)
+            least = minima(hashes, offsets, BANDS * ROWS)
+            by_band = least.reshape(BANDS, ROWS, n).astype(np.uint64)
             bands = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[:, None], n, 1)
             for k in range(ROWS):
                 bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + by_band[:, k])
-            low = ((minima * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)).astype(np.uint64)
-            packed = np.zeros((n, _LONGS), np.uint64)
-            for k in range(len(factors)):
-                packed[:, k * BITS // 64] |= low[k] << np.uint64(k * BITS % 64)
             yield pa.RecordBatch.from_arrays([
                 part.column(0), pa.array(size), pa.array(total.view(np.int64)), pa.array(folded.view(np.int64)),
-                pa.FixedSizeListArray.from_arrays(pa.array(bands.T.reshape(-1).view(np.int64)), BANDS).cast(pa.list_(pa.int64())),
-                pa.FixedSizeListArray.from_arrays(pa.array(packed.reshape(-1).view(np.int64)), _LONGS).cast(pa.list_(pa.int64())),
-            ], ["id", "n_shingles", "total", "folded", "bands", "bits"])
+                _longs(bands.T), pack_low_bits(least)], ["id", "n_shingles", "total", "folded", "bands", "bits"])
+
+
+def _fine_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch):
+            yield pa.RecordBatch.from_arrays([part.column(0), pack_low_bits(minima(*shingle_hashes(part.column(1)), FINE))], ["id", "fine"])
 
 
-def estimated_similarity(bits: Column, other: Column) -> Column:
+def estimated_similarity(bits: Column, other: Column, count: int) -> Column:
     """Jaccard similarity from two packed signatures, corrected for minima that agree by chance."""
-    differing = F.lit(0)
-    for k in range(_LONGS):
-        x = bits[k].bitwiseXOR(other[k])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555))
-        differing = differing + F.bit_count(x)
+    def differing(x: Column, y: Column) -> Column:
+        x = x.bitwiseXOR(y)
+        return F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+
+    total = sum((differing(bits[k], other[k]) for k in range(count * BITS // 64)), F.lit(0))
     chance = 0.5 ** BITS
-    return (1 - differing / (BANDS * ROWS) - chance) / (1 - chance)
+    return (1 - total / count - chance) / (1 - chance)
 
 
 def _confirm(least: int):
@@ -142,30 +165,29 @@ def near_duplicates(documents: DataFrame, least_percent: int = 75, id_column: st
     first = scratch.save(first, "first")
 
     entries = first.select("id", F.explode("bands").alias("bucket"))
-    leaders = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    shared = scratch.save(entries.join(leaders.drop("n"), "bucket"), "shared")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = scratch.save(entries.join(sizes, "bucket"), "shared")
+    # the text that others were copied from shares most buckets with most of them
+    fame = shared.groupBy("id").agg(F.sum("n").alias("fame"))
+    leaders = shared.join(fame, "id").groupBy("bucket").agg(F.max_by("id", F.struct("fame", -F.col("id"))).alias("leader"))
+    # most documents are compared with none; at any size, only the texts of the others are kept at hand
+    needed = scratch.save(texts.join(fame.select("id").hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts")
     signs = first.select("id", "n_shingles", "bits")
 
     def with_signs(df: DataFrame, column: str, suffix: str) -> DataFrame:
         return df.join(signs.select(F.col("id").alias(column), F.col("n_shingles").alias(f"n_{suffix}"),
                                     F.col("bits").alias(f"bits_{suffix}")), column)
 
-    likely = ((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * least_percent)
-              & (estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= least_percent / 100 - MARGIN))
-    led = shared.where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
+    estimate = estimated_similarity(F.col("bits_a"), F.col("bits_b"), BANDS * ROWS)
+    likely = ((F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * least_percent) & (estimate >= least_percent / 100 - MARGIN))
+    led = shared.join(leaders, "bucket").where("id <> leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
     led = with_signs(with_signs(led, "a", "a"), "b", "b").where(likely)
-    led = scratch.save(led.groupBy("a").agg(F.max_by("b", F.struct(
-        estimated_similarity(F.col("bits_a"), F.col("bits_b")), -F.col("b"))).alias("b")), "led")
+    led = scratch.save(led.groupBy("a").agg(F.max_by("b", F.struct(estimate, -F.col("b"))).alias("b")), "led")
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        needed = scratch.save(texts.join(ids, "id", "left_semi").dropDuplicates(["id"]), f"{name}-texts")
         rows = pairs.join(needed.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
         rows = rows.join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        links = scratch.save(rows.select("a", "b", "text_a", "text_b").mapInArrow(
-            _confirm(least_percent), "a long, b long"), name)
-        scratch.drop(f"{name}-texts")
-        return links
+        return scratch.save(rows.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(least_percent), "a long, b long"), name)
 
     links = confirmed(led, "led-links")
     groups = scratch.save(connected_components(links, scratch, "led-groups"), "groups")
@@ -174,12 +196,19 @@ def near_duplicates(documents: DataFrame, least_percent: int = 75, id_column: st
     members = scratch.save(members, "members")
     mixed = members.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
         F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    members = scratch.save(with_signs(members.join(mixed.drop("groups"), "bucket"), "id", "a"), "mixed")
-    others = members.select("bucket", "largest", *(F.col(c).alias(d) for c, d in (
-        ("id", "b"), ("component", "component_b"), ("n_a", "n_b"), ("bits_a", "bits_b"))))
-    pairs = members.where("component <> largest").withColumnRenamed("id", "a").drop("largest").join(others, "bucket").where(
-        (F.col("component") != F.col("component_b")) & ((F.col("component_b") == F.col("largest")) | F.expr("a > b")) & likely)
-    pairs = scratch.save(pairs.select("a", "b").distinct(), "pairs")
+    members = members.join(mixed.drop("groups"), "bucket")
+    fine = scratch.save(needed.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(
+        _fine_signatures, "id long, fine array<long>"), "fine")
+    detail = first.select("id", F.col("n_shingles").alias("n"), "bits", "bands").join(fine, "id")
+    members = scratch.save(members.join(detail, "id"), "mixed")
+    one, two = (members.select("bucket", "largest", *(F.col(c).alias(f"{c}_{side}") for c in members.columns if c not in ("bucket", "largest")))
+                for side in "ab")
+    finely = estimated_similarity(F.col("fine_a"), F.col("fine_b"), FINE) >= least_percent / 100 - FINE_MARGIN
+    pairs = one.where("component_a <> largest").join(two.drop("largest"), "bucket").where(
+        F.expr("component_a <> component_b and (component_b = largest or id_a > id_b)") & likely
+        # a pair that shares several buckets counts in one of them
+        & (F.col("bucket") == F.array_min(F.array_intersect("bands_a", "bands_b"))) & finely)
+    pairs = scratch.save(pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), "pairs")
     links = links.union(confirmed(pairs, "pair-links"))
     groups = connected_components(links, scratch, "all-groups")
 
