@@ -25,7 +25,7 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir:
     dropped = near_duplicates.near_duplicates(documents).where("not kept").select("doc_id").distinct()
     order = W.partitionBy("doc_id").orderBy(F.xxhash64("text"))
     name = "_row" + "_" * max(map(len, documents.columns))
-    return documents.join(dropped, "doc_id", "left_anti").withColumn(name, F.row_number().over(order)).where(
+    return documents.join(dropped.hint("merge"), "doc_id", "left_anti").withColumn(name, F.row_number().over(order)).where(
         (F.col(name) == 1) | F.col("doc_id").isNull()).select(documents.columns)
 
 
@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> D
         F.max("epochs").alias("_epochs"), F.max("part").alias("_part"))
     whole = F.array_repeat(F.lit(None).cast("long"), (F.col("_epochs") + (F.col("_part") == F.col("_size")).cast("long")).cast("int"))
     rest = F.when((F.col("_part") > 0) & (F.col("_part") < F.col("_size")), F.array("_part")).otherwise(F.array().cast("array<long>"))
-    rows = documents.withColumn("_words", mixing.word_count(F.col("text"))).join(chosen, F.expr("doc_id <=> _id and _words = _size"))
+    rows = documents.withColumn("_words", mixing.word_count(F.col("text"))).join(chosen.hint("merge"), F.expr("doc_id <=> _id and _words = _size"))
     rows = rows.withColumn("_first", F.explode(F.concat(whole, rest)))
     cut = F.expr(r"regexp_extract(text, concat('^([\\x20\\x09-\\x0D]*[^\\x20\\x09-\\x0D]+){', _first, '}'), 0)")
     return _measured(rows.withColumn("text", F.when(F.col("_first").isNull(), F.col("text")).otherwise(cut)).select(documents.columns))

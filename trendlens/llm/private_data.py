@@ -147,7 +147,7 @@ def mask_private_data(documents: DataFrame, spans: DataFrame) -> DataFrame:
     that any of them covers goes, and the first names it.
     """
     found = spans.where("size(spans) > 0").groupBy(F.col("doc_id").alias("d"), F.col("text_key").alias("k")).agg(F.first("spans").alias("found"))
-    rows = documents.join(found, F.expr("doc_id <=> d and xxhash64(text) = k"), "left")
+    rows = documents.join(found.hint("merge"), F.expr("doc_id <=> d and xxhash64(text) = k"), "left")
     done = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
     names = F.array(*map(F.lit, KINDS))
 

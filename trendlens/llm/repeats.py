@@ -152,5 +152,6 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     late = entries.groupBy("shard").applyInArrow(_find_late, "block long, places binary")
     spans = scratch.save(late.groupBy("block").applyInArrow(_join_spans(window), "doc_id long, spans array<long>"), "spans")
     spans = spans.groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+    # spans grow with the corpus, so they meet the texts by a shuffle at any size
+    return texts.join(spans.hint("merge"), "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id long, n_words long, n_removed long, kept_text string")
