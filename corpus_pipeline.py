@@ -48,7 +48,7 @@ def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> D
     rest = F.when((F.col("_part") > 0) & (F.col("_part") < F.col("_size")), F.array("_part")).otherwise(F.array().cast("array<long>"))
     rows = documents.withColumn("_words", mixing.word_count(F.col("text"))).join(chosen.hint("merge"), F.expr("doc_id <=> _id and _words = _size"))
     rows = rows.withColumn("_first", F.explode(F.concat(whole, rest)))
-    cut = F.expr(r"regexp_extract(text, concat('^([\\x20\\x09-\\x0D]*[^\\x20\\x09-\\x0D]+){', _first, '}'), 0)")
+    cut = mixing.first_words(F.col("text"), F.col("_first"))
     return _measured(rows.withColumn("text", F.when(F.col("_first").isNull(), F.col("text")).otherwise(cut)).select(documents.columns))
 
 

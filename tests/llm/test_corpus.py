@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from trendlens.llm.fingerprints import add_fingerprints, decode_fingerprint, winnow
 from trendlens.llm.language import UNDETERMINED, fit_languages, identify_languages, keep_identified, sample_texts
-from trendlens.llm.mixing import mix_sources, source_targets, word_count
+from trendlens.llm.mixing import first_words, mix_sources, source_targets, word_count
 from trendlens.llm.packing import pack_documents, plan_tails
 from trendlens.llm.private_data import KINDS, find_known, find_private_data, mask_private_data
 from trendlens.llm.quality import fit_quality, fit_trees, score_quality
@@ -81,6 +81,12 @@ def test_mix_meets_targets_and_repeats(spark, documents, words):
     assert [r.n for r in sorted(counts)] == [0, 0, 0, 1, 3, 6, 2, 60_000]  # a no-break space is a word
 
 
+def test_first_words_keep_the_text_between(documents):
+    table = documents(["a  b\tc d", " \n a b  c", "long " * 60_000])
+    got = table.select("doc_id", first_words(F.col("text"), F.when(F.col("doc_id") < 2, 2).otherwise(59_000)).alias("t")).collect()
+    assert {r.doc_id: r.t for r in got} == {0: "a  b", 1: " \n a b", 2: ("long " * 59_000).strip()}
+
+
 def test_better_documents_are_sampled_more_often(spark):
     table = spark.range(4000).selectExpr("id as doc_id", "if(id < 2000, 'a', 'b') as source", "1L as size", "if(id % 2 = 0, 4.0, 1.0) as quality")
     got = mix_sources(table, weights=(1, 4)).where("source = 'a' and taken > 0").groupBy(F.col("doc_id") % 2).count().collect()

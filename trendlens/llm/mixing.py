@@ -21,6 +21,14 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """A text up to its word number ``count``; it must have more words than that."""
+    space = r"[\x20\x09-\x0D]"
+    # white space before the first word makes an empty piece of its own
+    rest = F.element_at(F.split(text, f"{space}+", (count + 1 + text.rlike(f"^{space}").cast("int")).cast("int")), -1)
+    return F.rtrim(F.substring(text, F.lit(1), F.length(text) - F.length(rest)), F.lit(" \t\n\v\f\r"))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = MOST_EPOCHS,
                    share: float = 1.0) -> DataFrame:
     """Add to each source (``source``, ``source_size`` in words) its ``place`` and its ``target`` in words.
