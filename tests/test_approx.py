@@ -1,6 +1,7 @@
 """Approximate jobs stay within their promised error on real tables."""
 from pyspark.sql import functions as F
 
+from trendlens.operators import activity as A
 from trendlens.operators import graph as G
 from trendlens.plans import influencers as I
 from trendlens.plans import runs
@@ -49,3 +50,18 @@ def test_quartile_ranks(spark, sf001):
             assert v in values
             lo, hi = values.index(v), n - 1 - values[::-1].index(v)
             assert min(abs(lo - p * n), abs(hi - p * n)) <= 0.01 * n + 1 or lo <= p * n <= hi
+
+
+def test_small_communities_are_counted_exactly(spark):
+    rows = spark.range(300 * 90 * 2).selectExpr(
+        "concat('s', id % 300) as subreddit", "concat('u', id div 300 % 90) as comment_author", "cast(id as string) as comment_id")
+    got = A.approx_distinct_commenters(rows).collect()
+    assert len(got) == 300 and {(r.commenters, r.comments) for r in got} == {(90, 180)}
+
+
+def test_reply_cycles_are_broken(spark):
+    rows = [("a", "t1_b"), ("b", "t1_c"), ("c", "t1_a"), ("d", "t1_a"), ("e", "t3_p"), ("f", "t1_e"), ("g", "t1_missing"), ("h", "t1_h")]
+    comments = spark.createDataFrame([(c, "p", parent) for c, parent in rows], "comment_id string, post_id string, parent_id string").withColumn(
+        "ingested_at", F.lit("2026-03-01").cast("timestamp_ntz"))
+    got = {r.comment_id: (r.depth, r.root_id, r.broken) for r in A.reply_depth(comments).collect()}
+    assert got == {c: (None, None, True) for c in "abcdgh"} | {"e": (0, "e", False), "f": (1, "e", False)}

@@ -156,3 +156,17 @@ def test_exclude_post_author(spark, small_graph):
     # comments on ann's post are not re-attributed to anyone
     assert ("[deleted]", "bob") in pairs and pairs[("[deleted]", "bob")] == "co_comment"
     assert "ann" not in {r.user for r in nodes.collect()}
+
+
+def test_pagerank_by_posts_equals_pagerank_over_pairs(spark, small_graph):
+    nodes, edges = G.build_graph(*small_graph)
+    n = nodes.count()
+    by_pairs = {r.user: r.pagerank for r in G.pagerank(nodes, edges, n, abs_tol=0.05).collect()}
+    by_posts = {r.user: r.pagerank for r in G.pagerank_by_posts(*G.graph_parts(*small_graph), n, abs_tol=0.05).collect()}
+    assert by_posts == {user: pytest.approx(rank, abs=1e-7) for user, rank in by_pairs.items()}
+
+
+def test_listing_users_forms_no_pairs(spark, small_graph):
+    nodes, _ = G.build_graph(*small_graph)
+    plan = nodes._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1  # commenters with the authors of their posts

@@ -135,3 +135,28 @@ def test_current_posts_stream_compacts(spark, split_dirs, scratch):
     streamed = jobs.upsert_posts(spark, files, out, max_files_per_trigger=1, compact_after=2)
     assert _rows(streamed) == _rows(batch)
     assert any(n.startswith("snapshot-") for n in os.listdir(f"{out}/current_posts"))
+
+
+def test_closed_windows_survive_a_stop_between_writes(spark, scratch):
+    from datetime import datetime
+    from trendlens.streaming.jobs import _arrival_marks, _emit_closed, _song_fold, song_mentions_table
+    from trendlens.streaming.log_table import MergeOnReadLog
+    # made-up comments: the second batch arrives days later and closes the first one's hour
+    schema = "comment_id string, ingested_at timestamp_ntz, created_utc double, post_id string, song string"
+    first, second = (spark.createDataFrame([(f"c{day}", datetime(2026, 3, day, 10, 5), datetime(2026, 3, day, 10).timestamp(), "p", "s")], schema)
+                     for day in (1, 5))
+    table, marks = song_mentions_table(spark, scratch, None), _arrival_marks(spark, scratch, None)
+    closed = MergeOnReadLog(spark, f"{scratch}/closed_songs", "window_start timestamp_ntz, song string, comments long, posts long")
+
+    class Stopped(MergeOnReadLog):
+        def append(self, batch, batch_id):
+            raise KeyboardInterrupt
+
+    table.append(first, 0)
+    _emit_closed(table, closed, marks, _song_fold, first, 0)
+    table.append(second, 1)
+    with pytest.raises(KeyboardInterrupt):
+        _emit_closed(table, Stopped(spark, f"{scratch}/closed_songs", closed.schema), marks, _song_fold, second, 1)
+    for _ in range(2):
+        _emit_closed(table, closed, marks, _song_fold, second, 1)
+    assert [(r.song, r.comments) for r in closed.rows().collect()] == [("s", 1)]

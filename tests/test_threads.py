@@ -1,6 +1,6 @@
 import json
 
-from trendlens.sources.threads import extract_thread_comments, flatten_comments, thread_fetch_outcomes
+from trendlens.sources.threads import extract_thread_comments, flatten_comments, parse_payloads, thread_fetch_outcomes
 
 TREE = json.dumps([
     {"data": {"children": []}},
@@ -37,3 +37,15 @@ def test_outcomes_and_extraction(spark):
     assert sorted({(r.post_id, r.fetch_id) for r in comments.collect()}) == [("p", 1), ("s", 6)]
     assert sorted((r.post_id, r.reason) for r in quarantine.collect()) == [
         ("q", "invalid_json"), ("r", "not_a_listing_pair")]
+
+
+def test_deep_and_long_payloads_and_text_after_the_end(spark):
+    # made-up trees: 250 reply levels, one body of 25 million characters, and text after a whole tree
+    deep = '""'
+    for k in range(250):
+        deep = '{"data":{"children":[{"kind":"t1","data":{"id":"c%d","replies":%s}}]}}' % (k, deep)
+    long = json.dumps([{}, {"data": {"children": [{"kind": "t1", "data": {"id": "c", "body": "x" * 25_000_000}}]}}])
+    threads = _threads(spark, [(1, "p", 200, f"[{{}},{deep}]"), (2, "q", 200, TREE + " junk"), (3, "r", 200, TREE + "]"), (4, "s", 200, "[1],[2]")])
+    assert [r.valid_json for r in parse_payloads(threads).orderBy("fetch_id").collect()] == [True, False, False, False]
+    rows = flatten_comments(_threads(spark, [(1, "p", 200, long)])).selectExpr("comment_id", "length(body) as n").collect()
+    assert [tuple(r) for r in rows] == [("c", 25_000_000)]

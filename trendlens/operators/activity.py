@@ -9,9 +9,9 @@ from trendlens.session import cut_lineage
 from trendlens.sources.comments import DELETED, latest_comments
 from trendlens.sources.posts import current_posts
 
-APPROX_RSD = 0.01
+#: A sketch keeps up to 2^14 hashes: exact up to there, within about 0.8 percent (one deviation) above.
+SKETCH_LOG_ENTRIES = 14
 QUANTILE_ACCURACY = 10_000
-MAX_JUMP_ROUNDS = 64
 
 
 def repeated_post_urls(posts: DataFrame) -> DataFrame:
@@ -64,13 +64,13 @@ def user_activity(posts: DataFrame, comments: DataFrame) -> DataFrame:
                     F.coalesce("self_comments", F.lit(0)).cast("long").alias("self_comments")))
 
 
-def reply_depth(comments: DataFrame, max_rounds: int = MAX_JUMP_ROUNDS) -> DataFrame:
+def reply_depth(comments: DataFrame) -> DataFrame:
     """Depth and top-level ancestor of every comment (latest version), by pointer jumping.
 
     Each round joins every unresolved comment to the current state of its ancestor pointer and
     either finishes it (the ancestor is resolved), marks it broken (the ancestor is missing or
-    broken) or doubles its pointer, so a chain of length L needs about log2(L) rounds. Chains still
-    open after ``max_rounds`` (only possible with cycles) are reported as broken.
+    broken) or doubles its pointer, so a chain of length L needs about log2(L) rounds. What is
+    still open after log2(number of comments) + 1 rounds hangs on a cycle and is reported as broken.
     """
     latest = latest_comments(comments.select("comment_id", "post_id", "parent_id", "ingested_at"))
     parent = F.col("parent_id")
@@ -79,10 +79,10 @@ def reply_depth(comments: DataFrame, max_rounds: int = MAX_JUMP_ROUNDS) -> DataF
     state = latest.select(
         "comment_id", "post_id",
         F.when(top, F.col("comment_id")).when(reply, F.substring(parent, 4, 1 << 20)).alias("anc"),
-        F.when(top, F.lit(0)).otherwise(F.lit(1)).alias("dist"),
+        F.when(top, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
         F.when(top, F.lit("done")).when(reply, F.lit("open")).otherwise(F.lit("broken")).alias("status"))
     state = cut_lineage(state)
-    for _ in range(max_rounds):
+    for _ in range(state.count().bit_length() + 1):
         if state.where(F.col("status") == "open").isEmpty():
             break
         target = state.select(F.col("comment_id").alias("anc"), F.col("anc").alias("t_anc"),
@@ -104,12 +104,16 @@ def reply_depth(comments: DataFrame, max_rounds: int = MAX_JUMP_ROUNDS) -> DataF
         (~done).alias("broken"))
 
 
-def approx_distinct_commenters(comments: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Approximate distinct named commenters (HyperLogLog++) and exact distinct comments per community."""
+def approx_distinct_commenters(comments: DataFrame, log_entries: int = SKETCH_LOG_ENTRIES) -> DataFrame:
+    """Distinct named commenters (theta sketch) and exact distinct comments per community.
+
+    Each is an aggregate of its own, so one sketch per community and task is shuffled, not one per comment.
+    """
+    known = comments.where(F.col("subreddit").isNotNull())
     named = F.when(F.col("comment_author") != DELETED, F.col("comment_author"))
-    return (comments.where(F.col("subreddit").isNotNull()).groupBy("subreddit")
-            .agg(F.approx_count_distinct(named, rsd).alias("commenters"),
-                 F.count_distinct("comment_id").alias("comments")))
+    people = known.groupBy("subreddit").agg(
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(named, log_entries)), F.lit(0)).cast("long").alias("commenters"))
+    return people.join(known.groupBy("subreddit").agg(F.count_distinct("comment_id").alias("comments")), "subreddit")
 
 
 def approx_engagement_quartiles(engagement: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -31,7 +31,8 @@ from trendlens.session import cut_lineage
 from trendlens.sources.comments import DELETED
 
 DAMPING = 0.85
-PAGERANK_TOL = 1.0e-6
+#: Total change of all ranks in the last round; keeps every rank within 6e-5 of its limit.
+PAGERANK_TOL = 1e-5
 PAGERANK_MAX_ITER = 100
 PAIR_BUCKET_SIZE = 2048
 EDGES_PER_SALT = 1_000_000
@@ -116,28 +117,34 @@ def interaction_edges(author_edges: DataFrame, co_edges: DataFrame) -> DataFrame
             .agg(F.sum("weight").cast("long").alias("weight"), F.min("type").alias("type")))
 
 
-def build_graph(post_authors: DataFrame, comment_rows: DataFrame, min_edge_weight: int = 1,
-                exclude_users=()):
-    """Nodes and edges from per-post authors and (post_id, comment_author) rows.
+def graph_parts(post_authors: DataFrame, comment_rows: DataFrame, min_edge_weight: int = 1, exclude_users=()):
+    """Nodes, (post, commenter) counts and author-comment edges: all of the graph but its user pairs.
 
     ``exclude_users`` (for example '[deleted]' or known bot accounts) are left out of the graph
-    entirely: they form no node and no edge, as commenter or as post author. The (post, commenter) counts feed the nodes and both edge kinds, so
-    they are materialised once in the checkpoint folder.
+    entirely: they form no node and no edge, as commenter or as post author. The counts feed the
+    nodes and both edge kinds, so they are materialised once in the checkpoint folder.
     """
     if exclude_users:
         comment_rows = comment_rows.where(~F.col("comment_author").isin(list(exclude_users)))
     counts = cut_lineage(commenter_counts(comment_rows))
-    edges = interaction_edges(author_comment_edges(counts, post_authors, min_edge_weight, exclude_users),
-                              co_comment_edges(counts))
+    author_edges = author_comment_edges(counts, post_authors, min_edge_weight, exclude_users)
     nodes = graph_nodes(post_authors, counts.select("post_id", F.col("commenter").alias("comment_author")))
-    ends = edges.select(F.col("src").alias("user")).unionByName(edges.select(F.col("dst").alias("user")))
+    # commenters are users already; only the author of a post missing from the archive can be new
+    ends = author_edges.select(F.explode(F.array("src", "dst")).alias("user"))
     nodes = (nodes.unionByName(ends.select("user", F.lit(False).alias("is_author"),
                                            F.lit(False).alias("is_commenter")))
              .groupBy("user").agg(F.max("is_author").alias("is_author"),
                                   F.max("is_commenter").alias("is_commenter")))
     if exclude_users:
         nodes = nodes.where(~F.col("user").isin(list(exclude_users)))
-    return nodes, edges
+    return nodes, counts, author_edges
+
+
+def build_graph(post_authors: DataFrame, comment_rows: DataFrame, min_edge_weight: int = 1,
+                exclude_users=()):
+    """Nodes and edges from per-post authors and (post_id, comment_author) rows; see ``graph_parts``."""
+    nodes, counts, author_edges = graph_parts(post_authors, comment_rows, min_edge_weight, exclude_users)
+    return nodes, interaction_edges(author_edges, co_comment_edges(counts))
 
 
 def graph_size(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -165,13 +172,13 @@ def degree_centrality(nodes: DataFrame, edges: DataFrame, n: int) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, n: int, damping: float = DAMPING,
-             tol: float = PAGERANK_TOL, max_iter: int = PAGERANK_MAX_ITER,
-             abs_tol: float | None = None, edges_per_salt: int = EDGES_PER_SALT,
+             max_iter: int = PAGERANK_MAX_ITER, abs_tol: float = PAGERANK_TOL, edges_per_salt: int = EDGES_PER_SALT,
              checkpoint_every: int = 5) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread over all nodes.
 
-    Stops when the L1 change is below ``n * tol`` (or ``abs_tol`` when given), raising
-    ``PageRankNotConverged`` after ``max_iter`` rounds. Returns (user, pagerank).
+    Stops when the L1 change is below ``abs_tol``, whatever the number of users, raising
+    ``PageRankNotConverged`` after ``max_iter`` rounds. All errors together are then below
+    ``abs_tol * damping / (1 - damping)``. Returns (user, pagerank).
 
     Users are replaced by long ids for the iterations. Each round's ranks are cached; every
     ``checkpoint_every`` rounds they are checkpointed to cut the lineage.
@@ -197,7 +204,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, n: int, damping: float = DAMPIN
         .repartition("src", "salt"))
     ranks = cut_lineage(node_info.select("node", "out_w", "salts", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where(F.col("out_w") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    threshold = abs_tol if abs_tol is not None else n * tol
     previous = None
     for round_no in range(1, max_iter + 1):
         spread = ranks.select(F.col("node").alias("src"), "rank",
@@ -219,12 +225,55 @@ def pagerank(nodes: DataFrame, edges: DataFrame, n: int, damping: float = DAMPIN
         previous = new
         ranks = new.drop("old")
         dangling = stats["dangling"] or 0.0
-        if stats["err"] < threshold:
+        if stats["err"] < abs_tol:
             return (ranks.join(ids, ranks.node == ids.uid)
                     .select("user", F.col("rank").alias("pagerank")))
     raise PageRankNotConverged(f"PageRank did not converge in {max_iter} rounds")
 
 
+def pagerank_by_posts(nodes: DataFrame, counts: DataFrame, author_edges: DataFrame, n: int,
+                      damping: float = DAMPING, max_iter: int = PAGERANK_MAX_ITER,
+                      abs_tol: float = PAGERANK_TOL) -> DataFrame:
+    """The ranks that ``pagerank`` gives for the whole graph, without forming pairs of commenters.
+
+    All commenters of a post are tied with weight 1, so a user receives from a post what all its
+    commenters send along one such tie, less what the user sends. A round costs one pass over the
+    (post, commenter) rows and the author-comment edges (see ``graph_parts``). A round uses the ranks
+    several times, so each ends in a checkpoint; otherwise the plan would multiply.
+    """
+    if n == 0:
+        return nodes.sparkSession.createDataFrame([], "user string, pagerank double")
+    ids, edges = index_graph(nodes.select("user"), author_edges)
+    ties = cut_lineage(_both_directions(edges))
+    members = counts.join(ids, counts.commenter == ids.user).select("post_id", F.col("uid").alias("node"))
+    sizes = members.groupBy("post_id").agg((F.count(F.lit(1)) - 1).alias("others")).where("others > 0")
+    members = cut_lineage(members.join(sizes, "post_id"))
+    weights = (members.select("node", F.col("others").alias("w"))
+               .unionByName(ties.select(F.col("src").alias("node"), F.col("weight").alias("w")))
+               .groupBy("node").agg(F.sum("w").cast("double").alias("out_w")))
+    ranks = cut_lineage(ids.select(F.col("uid").alias("node")).join(weights, "node", "left").select(
+        "node", F.coalesce("out_w", F.lit(0.0)).alias("out_w"), F.lit(1.0 / n).alias("rank")))
+    dangling = ranks.where("out_w = 0").agg(F.sum("rank")).first()[0] or 0.0
+    for _ in range(max_iter):
+        shares = ranks.where("out_w > 0").select("node", (F.col("rank") / F.col("out_w")).alias("share"))
+        sent = members.select("post_id", "node").join(shares, "node")
+        totals = sent.groupBy("post_id").agg(F.sum("share").alias("total"))
+        gained = (sent.join(totals, "post_id").select("node", (F.col("total") - F.col("share")).alias("c"))
+                  .unionByName(ties.join(shares, ties.src == shares.node)
+                               .select(F.col("dst").alias("node"), (F.col("weight") * F.col("share")).alias("c")))
+                  .groupBy("node").agg(F.sum("c").alias("c")))
+        base = damping * dangling / n + (1.0 - damping) / n
+        new = cut_lineage(ranks.join(gained, "node", "left").select(
+            "node", "out_w", F.col("rank").alias("old"),
+            (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
+        stats = new.agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("err"),
+                        F.sum(F.when(F.col("out_w") == 0, F.col("rank"))).alias("dangling")).first()
+        ranks, dangling = new.drop("old"), stats["dangling"] or 0.0
+        if stats["err"] < abs_tol:
+            return ranks.join(ids, ranks.node == ids.uid).select("user", F.col("rank").alias("pagerank"))
+    raise PageRankNotConverged(f"PageRank did not converge in {max_iter} rounds")
+
+
 def _adjacency(edges: DataFrame) -> DataFrame:
     both = _both_directions(edges).select(F.col("src").alias("node"), F.col("dst").alias("nbr"))
     return cut_lineage(both.distinct().repartition("node"))
@@ -342,7 +391,7 @@ def betweenness(nodes: DataFrame, edges: DataFrame, n: int, k: int | None = None
                     F.lit(n_sources).cast("int").alias("sources")))
 
 
-def centralities(nodes: DataFrame, edges: DataFrame, pagerank_abs_tol: float | None = None,
+def centralities(nodes: DataFrame, edges: DataFrame, pagerank_abs_tol: float = PAGERANK_TOL,
                  betweenness_k: int | None = None) -> DataFrame:
     """One row per node: degree, betweenness and pagerank. An empty graph gives no rows."""
     spark = nodes.sparkSession

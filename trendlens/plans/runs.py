@@ -328,10 +328,10 @@ def train_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_posts_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and save the forest, reload it from storage, and label every model-input row."""
-    from trendlens.plans.training import score_with_saved_model, train_models as run
+    from trendlens.plans.training import save_forest, score_with_saved_model
     joined = cut_lineage(_joined(Tables(spark, tables_dir)))
     model_dir = f"{new_run_dir(spark, 'models')}/engagement_forest"
-    run(joined, model_dir).count()
+    save_forest(joined, model_dir)
     return score_with_saved_model(model_dir, joined)
 
 
@@ -477,9 +477,8 @@ def run_all_steps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pagerank_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weighted PageRank of every user of the trend-comment interaction graph."""
-    nodes, edges = _trend_graph(Tables(spark, tables_dir))
-    nodes = cut_lineage(nodes.select("user"))
-    return G.pagerank(nodes, cut_lineage(edges), nodes.count())
+    t = Tables(spark, tables_dir)
+    return I.trend_pagerank(t.posts(), _trend(t), t.comments())
 
 
 def comment_sentiment_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

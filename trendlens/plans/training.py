@@ -37,6 +37,12 @@ def train_models(joined: DataFrame, model_dir: str | None = None) -> DataFrame:
     return out
 
 
+def save_forest(joined: DataFrame, model_dir: str) -> None:
+    """Fit only the random forest on the training split and save it."""
+    train = split_model_input(joined).where(F.col("split") == "train")
+    M.fit_engagement_model(train, "random_forest").write().save(model_dir)
+
+
 def predictions_on_test(joined: DataFrame, kind: str) -> DataFrame:
     """Fit one model on the training split and predict the test split."""
     rows = split_model_input(joined)

@@ -1,7 +1,6 @@
 """Downloaded comment-tree payloads: flattening, fetch outcomes and per-post extraction.
 
-A payload is parsed once into Spark's VARIANT type (``try_parse_json``; invalid JSON gives null)
-and the tree is walked one nesting level per round: the children arrays of the current level are
+A payload is parsed once into Spark's VARIANT type (invalid JSON gives null), and the tree is walked one nesting level per round: the children arrays of the current level are
 exploded, ``t1`` children are kept, and their reply listings form the next level. The walk carries
 each comment's path of child positions, and sorting by that path restores the pre-order. Every
 round is checkpointed, so deep trees do not grow the plan, and the loop ends when a level is empty.
@@ -15,6 +14,10 @@ from pyspark.sql import functions as F
 from trendlens.session import cut_lineage
 
 DELETED = "[deleted]"
+#: JSON levels that the parser may nest: a reply takes four or five, and deeper ones end its stack.
+MAX_NESTING = 3000
+#: Characters in one JSON string at most; Spark's own limit for a string.
+MAX_STRING = 2_000_000_000
 CHILDREN_OF_LISTING = "'$[1].data.children', 'array<variant>'"
 
 
@@ -25,9 +28,19 @@ def _string_field(v: str, path: str) -> F.Column:
                   F.expr(f"try_variant_get({v}, '{path}', 'string')"))
 
 
+def parse_json(payload: str) -> F.Column:
+    """A text column as VARIANT; null where the text is not exactly one JSON value, or nested too deeply.
+
+    The value is parsed as the first of two in an array, so that anything after it shows.
+    """
+    limits = f"map('maxNestingDepth', '{MAX_NESTING}', 'maxStringLen', '{MAX_STRING}')"
+    pair = f"from_json(concat('[', {payload}, ',0]'), 'variant', {limits})"
+    return F.expr(f"if(size(try_variant_get({pair}, '$', 'array<variant>')) = 2, variant_get({pair}, '$[0]'), null)")
+
+
 def parse_payloads(threads: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed payload, null when absent or invalid) and shape flags."""
-    parsed = threads.withColumn("doc", F.try_parse_json("payload"))
+    parsed = threads.withColumn("doc", parse_json("payload"))
     as_array = F.expr("try_variant_get(doc, '$', 'array<variant>')")
     return parsed.withColumns({
         "valid_json": F.col("doc").isNotNull(),
