@@ -1,8 +1,14 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from trendlens.operators import ml as M
 
+MODEL_INPUT = ("post_id_x string, post_id_y string, subreddit string, score long, num_comments long, "
+               "engagement_score double, avg_neg double, avg_neu double, avg_pos double, avg_compound double, "
+               "engagement_label string")
+
 
 def test_one_hot_fit_and_unseen(spark):
     fit = spark.createDataFrame([("a",), ("b",)], "subreddit string")
@@ -34,6 +40,25 @@ def test_split_is_reproducible(spark):
     assert 0.22 <= share <= 0.28
 
 
+def test_forest_does_not_depend_on_row_order(spark, monkeypatch):
+    monkeypatch.setattr(M, "NUM_TREES", 10)
+    # invented rows with random labels, so that any other bootstrap sample changes predictions
+    rng = random.Random(3)
+    rows = [(f"p{i}", f"p{i}", rng.choice(["Music", "PopHeads", None]), rng.randrange(900), rng.randrange(300),
+             rng.random(), rng.choice([None, rng.random()]), rng.random(), rng.random(), rng.random(), rng.choice("ABCD"))
+            for i in range(150)]
+    df = spark.createDataFrame(rows, MODEL_INPUT)
+    other = spark.createDataFrame(rows[::-1], MODEL_INPUT).repartition(5)
+    one, two = (M.predict(M.fit_engagement_model(x, "random_forest"), df).collect() for x in (df.coalesce(1), other))
+    assert sorted(one) == sorted(two)
+
+
+def test_imputed_values_are_training_means(spark):
+    df = spark.createDataFrame([("train", 1.0), ("train", 4.0), ("train", None), ("test", float("nan")), ("test", 90.0)],
+                               "split string, score double")
+    assert sorted(r.score for r in M.impute_mean(df, ["score"]).collect()) == [1.0, 2.5, 2.5, 4.0, 90.0]
+
+
 def test_models_beat_majority_and_reload(spark, scratch):
     # invented model input: engagement follows score and comment count as in the real labels
     rows = []
@@ -43,9 +68,7 @@ def test_models_beat_majority_and_reload(spark, scratch):
                  else "STABLE" if score > 50 else "LOW")
         rows.append((f"p{i}", f"p{i}", ["Music", "PopHeads", None][i % 3], score, comments,
                      0.7 * score + 0.3 * comments, None if i % 7 == 0 else 0.1, 0.8, 0.1, 0.05, label))
-    df = spark.createDataFrame(rows, "post_id_x string, post_id_y string, subreddit string, score long, "
-                                     "num_comments long, engagement_score double, avg_neg double, avg_neu double, "
-                                     "avg_pos double, avg_compound double, engagement_label string")
+    df = spark.createDataFrame(rows, MODEL_INPUT)
     split = M.train_test_split(df)
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
     majority = test.groupBy("engagement_label").count().agg(F.max("count")).first()[0] / test.count()

@@ -95,8 +95,11 @@ def train_test_split(df: DataFrame, test_fraction: float = TEST_FRACTION, seed:
 
 
 def training_means(train: DataFrame, features=NUMERIC_FEATURES) -> dict[str, float]:
-    """Mean of the non-missing values of each feature over training rows (0 when none)."""
-    row = train.agg(*[F.avg(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))).alias(c)
+    """Mean of the non-missing values of each feature over training rows (0 when none).
+
+    Means are rounded to 12 places, since the last digits of a sum depend on the order of its rows.
+    """
+    row = train.agg(*[F.round(F.avg(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))), 12).alias(c)
                       for c in features]).first()
     return {c: float(row[c]) if row[c] is not None else 0.0 for c in features}
 
@@ -136,8 +139,10 @@ def fit_engagement_model(train: DataFrame, kind: str = "random_forest", features
                            stringOrderType="alphabetAsc").fit(train)
     prepared = labels.transform(prep.transform(train))
     n_train = prepared.count()
-    parts = max(1, min(prepared.rdd.getNumPartitions(), -(-n_train // ROWS_PER_TRAINING_PARTITION)))
-    prepared = prepared.coalesce(parts).persist()
+    # bootstrap samples follow partitions and row order, so both are made to depend on the rows alone
+    parts = max(1, -(-n_train // ROWS_PER_TRAINING_PARTITION))
+    prepared = prepared.repartition(parts, *KEY).sortWithinPartitions(
+        *KEY, *features, "_community_idx", "_label").persist()
     if kind == "random_forest":
         est = RandomForestClassifier(featuresCol="_features", labelCol="_label", predictionCol="_pred",
                                      probabilityCol="_prob", rawPredictionCol="_raw",
