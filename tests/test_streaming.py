@@ -97,6 +97,7 @@ def test_closed_windows_are_emitted_once(spark, split_dirs, scratch):
 @pytest.mark.parametrize("job,runner", [
     ("ingest_comments", "ingest_comments_incremental"),
     ("comment_counts_hourly", "stream_comment_counts_hourly"),
+    ("post_sentiment", "stream_post_sentiment"),
 ])
 def test_compacted_logs_match_batch(spark, split_dirs, scratch, job, runner):
     src, files, _ = split_dirs
@@ -108,8 +109,19 @@ def test_compacted_logs_match_batch(spark, split_dirs, scratch, job, runner):
     cols = whole.columns
     assert _rows(result.select(*cols)) == _rows(whole)
     assert _rows(again.select(*cols)) == _rows(whole)
-    log = f"{out}/comments" if job == "ingest_comments" else f"{out}/hourly_counts"
-    assert any(n.startswith("snapshot-") for n in os.listdir(f"{log}/_snapshots"))
+    log = {"ingest_comments": "comments", "comment_counts_hourly": "hourly_counts"}.get(job, job)
+    assert any(n.startswith("snapshot-") for n in os.listdir(f"{out}/{log}/_snapshots"))
+
+
+def test_snapshots_hold_only_the_newest_version_of_a_comment(spark, scratch):
+    from datetime import datetime
+    table = jobs.post_sentiment_table(spark, scratch, None)
+    for day in (1, 2, 3):
+        table.append(spark.createDataFrame([("c", datetime(2026, 3, day), "p", 0.0, 0.0, day / 4, day / 4)], table.schema), day)
+    before = _rows(table.read())
+    table.compact()
+    assert table.rows().count() == 1
+    assert _rows(table.read()) == before
 
 
 def test_log_compaction_keeps_every_row(spark, scratch):

@@ -7,11 +7,12 @@ the set of rows (latest version per key, distinct counts, sums), so the result i
 split of the input into batches and any arrival order. Writes cost O(batch); the fold is one
 partial aggregation over the log.
 
-A long-running stream leaves one small folder per micro-batch. ``compact`` rewrites every row
+A long-running stream leaves one small folder per micro-batch. ``compact`` rewrites the rows
 committed so far into one snapshot folder (committed in a second log under the last batch id it
 covers); reads then start from the newest snapshot and add only the batches after it. With
 ``compact_after`` set, ``append`` compacts on its own once that many batches follow the newest
-snapshot. The snapshot holds exactly the committed rows, so every fold is unchanged by it.
+snapshot. ``needed`` names the rows that the reducer can still use, such as the newest version of
+each key; a snapshot leaves out the others, so every fold is unchanged by it.
 """
 
 from __future__ import annotations
@@ -26,12 +27,14 @@ from trendlens.sources.commit_log import CommitLog
 class MergeOnReadLog:
     def __init__(self, spark: SparkSession, path: str, schema,
                  reducer: Callable[[DataFrame], DataFrame] | None = None,
-                 compact_after: int | None = None):
+                 compact_after: int | None = None,
+                 needed: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.reducer = reducer or (lambda rows: rows)
         self.compact_after = compact_after
+        self.needed = needed or (lambda rows: rows)
         self.log = CommitLog(spark, self.path)
         self.snapshots = CommitLog(spark, f"{self.path}/_snapshots")
 
@@ -64,7 +67,7 @@ class MergeOnReadLog:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def rows(self) -> DataFrame:
-        """Every committed row."""
+        """Every committed row, but for those that a snapshot has left out."""
         return self._read(self._layout(self.log.committed())[1])
 
     def read(self) -> DataFrame:
@@ -72,7 +75,7 @@ class MergeOnReadLog:
         return self.reducer(self.rows())
 
     def compact(self, batches: dict[int, str] | None = None) -> int | None:
-        """Write every committed row into one snapshot; returns the last batch id it covers."""
+        """Write the committed rows still needed into one snapshot; returns the last batch id it covers."""
         batches = self.log.committed() if batches is None else batches
         if not batches:
             return None
@@ -81,6 +84,6 @@ class MergeOnReadLog:
         if last <= covered:
             return covered
         folder = self.snapshots.new_folder(f"snapshot-{last}")
-        self._read(folders).write.parquet(folder)
+        self.needed(self._read(folders)).write.parquet(folder)
         self.snapshots.commit(last, folder)
         return last
