@@ -60,6 +60,10 @@ CASES = [
     ("one_hot_community", O.ONE_HOT_COMMUNITY_SQL, 1e-9),
     ("assemble_features", O.ASSEMBLE_FEATURES_SQL, SENTIMENT_TOL),
     ("sentiment_kde", O.SENTIMENT_KDE_SQL, SENTIMENT_TOL),
+    ("weekly_song_chart", O.WEEKLY_SONG_CHART_SQL, 1e-9),
+    ("song_spread", O.SONG_SPREAD_SQL, 1e-9),
+    ("song_leaders", O.SONG_LEADERS_SQL, 1e-9),
+    ("post_growth", O.POST_GROWTH_SQL, 1e-9),
 ]
 
 

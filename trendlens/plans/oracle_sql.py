@@ -530,3 +530,55 @@ SELECT g.point, g.x,
        sum(exp(-pow(g.x - r.avg_compound, 2) / (2 * s.h * s.h))) / (s.h * sqrt(2 * pi())) * (s.hi - s.lo) / 20
          AS density
 FROM grid g, report r, stats s GROUP BY g.point, g.x, s.h, s.hi, s.lo"""
+
+SONG_MENTIONS_CTE = CLEANED_POSTS_CTE + "," + LATEST_COMMENTS_CTE + """,
+clean_bodies AS (
+  SELECT *, trim(regexp_replace(regexp_replace(lower(coalesce(body, '')), '<[^>\\n]*>', '', 'g'), '""" + _WS + """+', ' ', 'g')) AS clean_body
+  FROM latest_comments
+),
+song_mentions AS (
+  SELECT * FROM (
+    SELECT song, author AS user_name, subreddit, created_utc FROM cleaned_posts
+    UNION ALL
+    SELECT trim(nullif(regexp_extract(clean_body, '"([^"]+)"', 1), '')), comment_author, subreddit, created_utc FROM clean_bodies)
+  WHERE song <> ''
+)"""
+
+WEEKLY_SONG_CHART_SQL = "WITH " + SONG_MENTIONS_CTE + """,
+counts AS (SELECT CAST(date_trunc('week', TIMESTAMP '1970-01-01' + to_seconds(CAST(floor(created_utc) AS BIGINT))) AS DATE) AS week,
+                  song, count(*) AS mentions FROM song_mentions GROUP BY ALL),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY week ORDER BY mentions DESC) AS INTEGER) AS rank FROM counts)
+SELECT r.week, r.song, r.mentions, r.rank,
+       (SELECT min(p.rank) FROM ranked p WHERE p.song = r.song AND p.week = r.week - 7) AS previous_rank,
+       (SELECT min(p.rank) FROM ranked p WHERE p.song = r.song AND p.week <= r.week) AS best_rank,
+       (SELECT count(*) FROM ranked p WHERE p.song = r.song AND p.week <= r.week) AS weeks
+FROM ranked r"""
+
+SONG_SPREAD_SQL = "WITH " + SONG_MENTIONS_CTE + """,
+firsts AS (SELECT song, subreddit, count(*) AS mentions, min(created_utc) AS first_mention
+           FROM song_mentions WHERE subreddit IS NOT NULL GROUP BY ALL)
+SELECT *, CAST((SELECT 1 + count(*) FROM firsts e WHERE e.song = f.song AND e.first_mention < f.first_mention) AS INTEGER) AS position,
+       (first_mention - min(first_mention) OVER (PARTITION BY song)) / 3600 AS delay_hours
+FROM firsts f"""
+
+SONG_LEADERS_SQL = "WITH " + SONG_MENTIONS_CTE + """,
+times AS (SELECT user_name, song, min(created_utc) AS t FROM song_mentions
+          WHERE user_name NOT IN ('', '[deleted]') GROUP BY ALL),
+counted AS (SELECT a.user_name, a.song, count(*) FILTER (WHERE b.t < a.t) AS earlier, count(*) FILTER (WHERE b.t > a.t) AS later
+            FROM times a JOIN times b ON a.song = b.song GROUP BY ALL)
+SELECT user_name AS "user", count(*) AS songs, count(*) FILTER (WHERE earlier = 0) AS started, CAST(sum(later) AS BIGINT) AS followers
+FROM counted GROUP BY ALL"""
+
+POST_GROWTH_SQL = """
+WITH sightings AS (
+  SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id, snapshot_ts ORDER BY post_row_id DESC) = 1),
+speeds AS (
+  SELECT post_id, (score - lag(score) OVER w) / (epoch_us(snapshot_ts) - lag(epoch_us(snapshot_ts)) OVER w) * 3600000000 AS speed
+  FROM sightings WHERE score IS NOT NULL WINDOW w AS (PARTITION BY post_id ORDER BY snapshot_ts)),
+top AS (SELECT post_id, max(speed) AS top_speed FROM speeds GROUP BY ALL)
+SELECT post_id, count(*) AS sightings, min(snapshot_ts) AS first_seen, max(snapshot_ts) AS last_seen,
+       arg_max(score, snapshot_ts) FILTER (WHERE score IS NOT NULL) - arg_min(score, snapshot_ts) FILTER (WHERE score IS NOT NULL) AS score_gain,
+       arg_max(num_comments, snapshot_ts) FILTER (WHERE num_comments IS NOT NULL)
+         - arg_min(num_comments, snapshot_ts) FILTER (WHERE num_comments IS NOT NULL) AS comments_gain,
+       any_value(top_speed) AS top_speed, min(snapshot_ts) FILTER (WHERE score > 500 OR num_comments > 200) AS trending_since
+FROM sightings LEFT JOIN top USING (post_id) GROUP BY post_id"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from trendlens.operators import graph as G
 from trendlens.operators import joins as J
 from trendlens.operators import reports as R
+from trendlens.operators import songs as SO
 from trendlens.operators.sentiment import score_comments as _score_comments
 from trendlens.plans import influencers as I
 from trendlens.plans import sentiment as S
@@ -357,6 +358,15 @@ def extract_thread_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/thread_comments")
 
 
+def backfill_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the comment archive completed with comments that only downloaded trees hold."""
+    from trendlens.operators.backfill import backfill_comments as run
+    t = Tables(spark, tables_dir)
+    out = new_run_dir(spark, "completed_comments")
+    run(t.comments(), t.threads(), t.recrawls()).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # ---- archive summaries ---------------------------------------------------------------------------
 
 def orphan_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -431,6 +441,28 @@ def influencer_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run(top, rows, scored)
 
 
+def post_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from trendlens.operators.growth import post_growth as run
+    return run(Tables(spark, tables_dir).posts())
+
+
+def weekly_song_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SO.weekly_song_chart(_song_mentions(spark, tables_dir))
+
+
+def song_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SO.song_spread(_song_mentions(spark, tables_dir))
+
+
+def song_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SO.song_leaders(_song_mentions(spark, tables_dir))
+
+
+def _song_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return SO.song_mentions(t.posts(), t.comments())
+
+
 # ---- streaming -----------------------------------------------------------------------------------
 
 def ingest_comments_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,6 +59,7 @@ TABLES = {
     "posts": POSTS,
     "comments": COMMENTS,
     "threads": THREADS,
+    "recrawls": THREADS,
     "lexicon": LEXICON,
     "modifiers": MODIFIERS,
 }

@@ -32,7 +32,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parq
 
 
 class Tables:
-    """Lazy accessors for the five input tables of one folder."""
+    """Lazy accessors for the input tables of one folder."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -47,6 +47,9 @@ class Tables:
     def threads(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, "threads")
 
+    def recrawls(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "recrawls")
+
     def lexicon(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, "lexicon")
 
