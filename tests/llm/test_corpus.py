@@ -151,6 +151,17 @@ def test_fingerprints_share_what_texts_share(spark, words):
     assert got[2].two_near == 1 and got[3].one_fingerprint == "" and got[3].two_near == 1 and got[4].two_near == 0
 
 
+def test_edited_short_texts_stay_alike(spark):
+    rng = random.Random(11)
+    rows = []
+    for size in [*range(4, 200), *range(200, 900, 50)]:
+        text, other = ("".join(rng.choice("abcdefghijklmnopqrstuvwxyz é漢") for _ in range(size)) for _ in range(2))
+        rows.append((size, text, text[: size - size // 3] + other[: size // 3], other[: size // 3] + text[size // 3:], other))
+    got = add_fingerprints(spark.createDataFrame(rows, "size long, text string, tail string, head string, other string"), "text", "tail", "head", "other").collect()
+    assert len(got) == len(rows) and [r.size for r in got if not (r.tail_near and r.head_near)] == []
+    assert sum(r.other_near for r in got) / len(got) < 0.01
+
+
 def test_known_forms_of_personal_data():
     # all identifiers here are made up for the test
     text = "é a.b+c@mail.example.com, 1.2.3.400 10.0.0.255, 4111 1111-1111 1111, 4111111111111112, +1 (555) 010-9999. x@y @a.b"

@@ -13,6 +13,8 @@ from trendlens.llm.words import mix, slices
 #: Characters hashed together, and consecutive hashes of which the least is kept. Two texts that share
 #: any GRAM + WINDOW - 1 = 120 characters in a row share a fingerprint entry.
 GRAM, WINDOW = 20, 101
+#: Characters hashed together, besides, in texts with fewer than 2 * GRAM characters.
+SHORT_GRAM = 3
 
 
 def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
@@ -46,6 +48,20 @@ def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarra
     return (kept >> np.uint64(32)).astype(np.uint32), (np.uint64(0xFFFFFFFF) - (kept & np.uint64(0xFFFFFFFF))).astype(np.uint32)
 
 
+def fingerprint(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Kept hashes of a text and their positions, with a window that follows the length of short texts.
+
+    A short text would keep about one hash by the full window, and often none that an edited copy has. A
+    smaller window keeps all that a larger one keeps, so short texts still match passages of long ones. Texts
+    of one length with four or more characters share an entry if their first or last two thirds are equal.
+    """
+    grams = [SHORT_GRAM] * (len(text) < 2 * GRAM) + [GRAM] * (len(text) >= GRAM)
+    kept = [winnow(text, gram, min(WINDOW, 1 + max(0, len(text) - gram + 1) // 8)) for gram in grams]
+    hashes, positions = (np.concatenate(part) for part in zip(*kept))
+    order = np.argsort(positions, kind="stable")
+    return hashes[order], positions[order]
+
+
 def encode_fingerprint(hashes: np.ndarray, positions: np.ndarray) -> str:
     """Each kept hash and its position as eight hexadecimal digits each, in the order of the text."""
     return np.column_stack([hashes, positions]).astype(">u4").tobytes().hex()
@@ -73,10 +89,10 @@ def add_fingerprints(texts: DataFrame, first: str, *others: str) -> DataFrame:
     names = (first, *others)
     rest = [c for c in texts.columns if c not in names]
 
-    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, first):
-                kept = [[winnow(text or "") for text in part.column(len(rest) + k).to_pylist()] for k in range(len(names))]
+                kept = [[fingerprint(text or "") for text in part.column(len(rest) + k).to_pylist()] for k in range(len(names))]
                 columns = [pa.array([encode_fingerprint(*x) for x in column]) for column in kept]
                 near = [pa.array([likeness(x[0], y[0]) for x, y in zip(kept[0], column)], pa.float64()) for column in kept[1:]]
                 yield pa.RecordBatch.from_arrays([*(part.column(k) for k in range(len(rest))), *columns, *near], out.fieldNames())
@@ -86,4 +102,4 @@ def add_fingerprints(texts: DataFrame, first: str, *others: str) -> DataFrame:
         out = out.add(f"{name}_fingerprint", "string")
     for name in others:
         out = out.add(f"{name}_near", "double")
-    return texts.select(*rest, *names).mapInArrow(fingerprint, out)
+    return texts.select(*rest, *names).mapInArrow(add, out)
