@@ -139,3 +139,10 @@ def test_repeats_with_null_and_repeated_ids(documents, words):
     text = " ".join(words(30))
     got = remove_repeats(documents([(1, text), (1, text), (None, text), (2, text)])).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 0), (1, 0), (1, 0), (2, 30)]
+
+
+def test_repeated_rows_keep_the_first_place_of_a_passage_inside(documents, words):
+    passage, between, after = words(25), words(30), words(30)
+    text = " ".join(passage + between + passage + after)
+    rows = remove_repeats(documents([(1, text), (1, text)]).coalesce(1)).collect()
+    assert [(r.n_removed, r.kept_text) for r in rows] == [(25, " ".join(passage + between + after))] * 2

@@ -31,6 +31,18 @@ def unpack_places(packed: pa.Scalar, columns: int) -> np.ndarray:
     return np.concatenate([table[:1].cumsum(axis=1), table[1:]])
 
 
+def _later(docs: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which windows also start earlier; by hash, document and start."""
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    repeated = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
+    repeated = repeated[np.lexsort((starts[repeated], docs[repeated], hashes[repeated]))]
+    # the first of equal windows stays, and so does a repeated row of its document
+    fresh = np.concatenate([[True], hashes[repeated[1:]] != hashes[repeated[:-1]]])[: len(repeated)]
+    first = repeated[np.maximum.accumulate(np.where(fresh, np.arange(len(repeated)), 0))]
+    return repeated[(docs[repeated] != docs[first]) | (starts[repeated] != starts[first])]
+
+
 def _index(window: int, bits: int):
     def block(number: int, parts: list[tuple[int, np.ndarray]]) -> pa.RecordBatch:
         parts.sort(key=lambda part: part[0])
@@ -38,10 +50,8 @@ def _index(window: int, bits: int):
         hashes = np.concatenate([hashes for _, hashes in parts])
         docs = np.repeat(np.array([doc for doc, _ in parts], np.int64), sizes)
         starts = np.concatenate([np.arange(n) for n in sizes])
-        order = np.argsort(hashes, kind="stable")  # equal windows stay in the order of the corpus
         late = np.zeros(len(hashes), bool)
-        late[order[1:]] = (hashes[order[1:]] == hashes[order[:-1]]) & (
-            (docs[order[1:]] != docs[order[:-1]]) | (starts[order[1:]] != starts[order[:-1]]))
+        late[_later(docs, starts, hashes)] = True
         rows = [(number % (1 << bits), True, pack_places(docs[late], starts[late]))] if late.any() else []
         docs, starts, hashes = docs[~late], starts[~late], hashes[~late]
         shard = (hashes >> np.uint64(64 - bits)).astype(np.int64)
@@ -78,14 +88,7 @@ def _find_late(table: pa.Table) -> pa.Table:
         own = [unpack_places(packed[int(k)], 3) for k in rows]
         owner = np.repeat(rows, [x.shape[1] for x in own])
         docs, starts, hashes = np.concatenate(own, axis=1)
-        order = np.argsort(hashes)
-        same = hashes[order[1:]] == hashes[order[:-1]]
-        repeated = order[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
-        repeated = repeated[np.lexsort((starts[repeated], docs[repeated], hashes[repeated]))]
-        # the first of equal windows stays, and so does a repeated row of its document
-        fresh = np.concatenate([[True], hashes[repeated[1:]] != hashes[repeated[:-1]]])[: len(repeated)]
-        first = repeated[np.maximum.accumulate(np.where(fresh, np.arange(len(repeated)), 0))]
-        late = repeated[(docs[repeated] != docs[first]) | (starts[repeated] != starts[first])]
+        late = _later(docs, starts, hashes)
         late = late[np.lexsort((starts[late], docs[late], owner[late]))]
         found, at = np.unique(owner[late], return_index=True)
         for k, places in zip(found.tolist(), np.split(late, at[1:])):
