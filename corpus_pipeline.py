@@ -16,7 +16,7 @@ from trendlens.llm.scratch import Scratch
 
 
 def identify_languages(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a language (no text, or no letter in it); fill in languages not given."""
+    """Drop documents without a language (no text, or no letter in it); set the language of the others."""
     return language.keep_identified(documents, language.fit_languages(language.sample_texts(documents)))
 
 

@@ -127,6 +127,9 @@ def test_language_of_held_out_texts(documents):
     assert [got[2 + k].lang_pred == UNDETERMINED for k in range(len(ODD))] == [True, True, True, False, True, False, False, False]
     kept = keep_identified(documents([text("bb"), *ODD], lang=None), model).collect()
     assert len(kept) == 5 and {r.lang for r in kept if r.doc_id == 0} == {"bb"}
+    # a clear text gets its own language, one letter that no language has keeps the given one
+    relabelled = keep_identified(documents([text("aa"), text("bb"), "z"], lang="bb"), model).collect()
+    assert {r.doc_id: r.lang for r in relabelled} == {0: "aa", 1: "bb", 2: "bb"}
     nothing = fit_languages(sample_texts(known.limit(0)))
     assert {r.lang_pred for r in identify_languages(documents(["a b"]), nothing).collect()} == {UNDETERMINED}
 

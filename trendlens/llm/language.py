@@ -23,6 +23,8 @@ LETTERS = 60
 #: Symbols in a stretch of text; stretches are parsed side by side, each from its own start.
 STRETCH = 512
 UNDETERMINED = "und"
+#: Least score at which a prediction counts more than a given language.
+SURE = 0.9
 
 
 @lru_cache(maxsize=1)
@@ -178,7 +180,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Keep the documents whose language can be told, with all their columns.
 
-    Those with a null text or without any letter go. A null ``lang`` is set to the prediction.
+    Those with a null text or without any letter go. ``lang`` is set to the prediction if its score is at
+    least ``SURE`` or no language was given; otherwise the given one stays, as a few letters decide little.
     """
     shared, names = documents.sparkSession.sparkContext.broadcast(model), documents.columns
     text, lang = names.index("text"), names.index("lang")
@@ -188,9 +191,11 @@ def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
         numbers = model.numbers()
         for batch in batches:
             for part in slices(batch):
-                found = pa.array([None if x == UNDETERMINED else x for x in predict_languages(part.column(text), model, numbers)[0]], pa.string())
+                predicted, scores = predict_languages(part.column(text), model, numbers)
+                found = pa.array([None if x == UNDETERMINED else x for x in predicted], pa.string())
                 columns = list(part.columns)
-                columns[lang] = pc.coalesce(columns[lang], found.cast(columns[lang].type))
+                own = found.cast(columns[lang].type)
+                columns[lang] = pc.if_else(pa.array(scores >= SURE), own, pc.coalesce(columns[lang], own))
                 yield pa.RecordBatch.from_arrays(columns, names).filter(found.is_valid())
 
     return documents.mapInArrow(keep, documents.schema)
