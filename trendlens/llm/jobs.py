@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.llm import embedding_links as vectors
-from trendlens.llm import language, mixing, near_duplicates, packing, private_data, quality, repeats
+from trendlens.llm import byte_pairs, language, mixing, near_duplicates, packing, private_data, quality, repeats, search
 
 #: A quality score from here on counts as label 1.
 QUALITY_LIMIT = 0.3
@@ -86,3 +86,16 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = private_data.find_private_data(read_table(spark, tables_dir, "documents"))
     counts = (F.size(F.filter("known", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(private_data.KINDS))
     return found.select("doc_id", *counts, F.sha2(_listed("known"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for the text of each benchmark item."""
+    return search.search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and hash of every document's token ids, and a hash of the text that they decode to."""
+    encoded = byte_pairs.encode_texts(read_table(spark, tables_dir, "documents"), tokenizer_path())
+    hashed = encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return byte_pairs.decode_texts(hashed, tokenizer_path()).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
