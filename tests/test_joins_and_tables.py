@@ -3,7 +3,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from trendlens.operators.joins import join_on_ordinal, join_trend_sentiment
-from trendlens.plans.current import CurrentPostsTable
+from trendlens.plans.current import read_current_posts, upsert_posts
 from trendlens.schemas import POSTS
 from trendlens.sources.stage_io import csv_round_trip
 
@@ -43,17 +43,12 @@ def _post(row_id, post_id, ts, score):
 def test_current_posts_batches_commute(spark, scratch):
     records = [_post(1, "p", 1, 10), _post(2, "p", 2, 20), _post(3, "p", 2, 20), _post(4, "q", 1, 5),
                _post(5, "p", 3, None)]
-    whole = CurrentPostsTable(spark, f"{scratch}/whole")
-    whole.upsert(spark.createDataFrame(records, POSTS))
-    split = CurrentPostsTable(spark, f"{scratch}/split")
-    for i, part in enumerate((records[3:], records[:2], records[2:3], records[:2])):
-        split.upsert(spark.createDataFrame(part, POSTS))
-        if i == 1:
-            split.compact()
-    a = sorted(whole.read().collect())
-    assert a == sorted(split.read().collect())
-    split.compact()
-    assert a == sorted(split.read().collect())
+    upsert_posts(spark.createDataFrame(records, POSTS), f"{scratch}/whole")
+    for part in (records[3:], records[:2], records[2:3], records[:2]):
+        upsert_posts(spark.createDataFrame(part, POSTS), f"{scratch}/split")
+    a = sorted(read_current_posts(spark, f"{scratch}/whole").collect())
+    assert a == sorted(read_current_posts(spark, f"{scratch}/split").collect())
+    assert read_current_posts(spark, f"{scratch}/none").count() == 0
     p = [r for r in a if r.post_id == "p"][0]
     assert (p.post_row_id, p.score, p.times_seen, p.first_seen) == (5, None, 3, datetime(2026, 3, 1, 1))
 

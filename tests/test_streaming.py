@@ -1,10 +1,13 @@
 """Streaming jobs: any split into files and micro-batches, and a restart, give the batch result."""
 import os
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from trendlens.plans import runs
+from trendlens.schemas import COMMENTS
 from trendlens.streaming import jobs
 
 
@@ -74,101 +77,62 @@ def test_upsert_and_tagging_streams(spark, split_dirs, scratch):
     assert _rows(tagged) == _rows(runs.stream_trend_tagging(spark, src))
 
 
-def test_closed_windows_are_emitted_once(spark, split_dirs, scratch):
-    from trendlens.streaming.log_table import MergeOnReadLog
-    src, files, _ = split_dirs
-    staged = f"{scratch}/closed-input"
-    os.makedirs(staged)
-    for n in sorted(os.listdir(files)):
-        os.symlink(f"{files}/{n}", f"{staged}/{n}")
-    out = f"{scratch}/closed"
-    final = jobs.comment_counts_hourly(spark, staged, out, max_files_per_trigger=1)
-    closed = MergeOnReadLog(spark, f"{out}/closed_windows", "subreddit string, window_start timestamp_ntz, "
-                            "comments long, commenters long, late long").rows().collect()
-    keys = [(r.subreddit, r.window_start) for r in closed]
-    assert len(keys) == len(set(keys)) and keys
-    current = {(r.subreddit, r.window_start): r for r in final.collect()}
-    for r in closed:
-        # on-time counts are final at emission; late records may still arrive afterwards
-        assert (r.comments, r.commenters) == (current[(r.subreddit, r.window_start)].comments,
-                                              current[(r.subreddit, r.window_start)].commenters)
+def _tables(spark, scratch, table, rows, schema):
+    """A folder of tables in which ``table`` is a folder of part files, as clusters write it."""
+    spark.createDataFrame(rows, schema).repartition(3).write.mode("append").parquet(f"{scratch}/{table}.parquet")
+    return scratch
 
 
-@pytest.mark.parametrize("job,runner", [
-    ("ingest_comments", "ingest_comments_incremental"),
-    ("comment_counts_hourly", "stream_comment_counts_hourly"),
-    ("post_sentiment", "stream_post_sentiment"),
-])
-def test_compacted_logs_match_batch(spark, split_dirs, scratch, job, runner):
-    src, files, _ = split_dirs
-    out = f"{scratch}/{job}-compacted"
-    # one file per micro-batch and a snapshot every two batches; the restart replays nothing
-    result = getattr(jobs, job)(spark, files, out, max_files_per_trigger=1, compact_after=2)
-    again = getattr(jobs, job)(spark, files, out, max_files_per_trigger=1, compact_after=2)
-    whole = getattr(runs, runner)(spark, src)
-    cols = whole.columns
-    assert _rows(result.select(*cols)) == _rows(whole)
-    assert _rows(again.select(*cols)) == _rows(whole)
-    log = {"ingest_comments": "comments", "comment_counts_hourly": "hourly_counts"}.get(job, job)
-    assert any(n.startswith("snapshot-") for n in os.listdir(f"{out}/{log}/_snapshots"))
-
-
-def test_snapshots_hold_only_the_newest_version_of_a_comment(spark, scratch):
-    from datetime import datetime
-    table = jobs.post_sentiment_table(spark, scratch, None)
-    for day in (1, 2, 3):
-        table.append(spark.createDataFrame([("c", datetime(2026, 3, day), "p", 0.0, 0.0, day / 4, day / 4)], table.schema), day)
-    before = _rows(table.read())
-    table.compact()
-    assert table.rows().count() == 1
-    assert _rows(table.read()) == before
-
-
-def test_log_compaction_keeps_every_row(spark, scratch):
-    from trendlens.streaming.log_table import MergeOnReadLog
-    log = MergeOnReadLog(spark, f"{scratch}/small-log", "k long, v string")
-    assert log.compact() is None
-    for batch_id, rows in enumerate([[(1, "a")], [(2, "b"), (2, "b")], [(3, None)]]):
-        log.append(spark.createDataFrame(rows, log.schema), batch_id)
-    assert log.compact() == 2
-    assert log.compact() == 2
-    # a replayed batch id is skipped, a new one is read after the snapshot
-    log.append(spark.createDataFrame([(9, "z")], log.schema), 1)
-    log.append(spark.createDataFrame([(4, "d")], log.schema), 3)
-    rows = sorted(log.rows().collect(), key=lambda r: (r.k, r.v or ""))
-    assert [(r.k, r.v) for r in rows] == [(1, "a"), (2, "b"), (2, "b"), (3, None), (4, "d")]
-
-
-def test_current_posts_stream_compacts(spark, split_dirs, scratch):
-    src, files, _ = split_dirs
-    cols = jobs.UPSERT_STREAM_COLUMNS
-    batch = runs.upsert_latest_posts(spark, src).select(*cols)
-    out = f"{scratch}/upsert-compacted"
-    streamed = jobs.upsert_posts(spark, files, out, max_files_per_trigger=1, compact_after=2)
-    assert _rows(streamed) == _rows(batch)
-    assert any(n.startswith("snapshot-") for n in os.listdir(f"{out}/current_posts"))
-
-
-def test_closed_windows_survive_a_stop_between_writes(spark, scratch):
-    from datetime import datetime
-    from trendlens.streaming.jobs import _arrival_marks, _emit_closed, _song_fold, song_mentions_table
-    from trendlens.streaming.log_table import MergeOnReadLog
-    # made-up comments: the second batch arrives days later and closes the first one's hour
-    schema = "comment_id string, ingested_at timestamp_ntz, created_utc double, post_id string, song string"
-    first, second = (spark.createDataFrame([(f"c{day}", datetime(2026, 3, day, 10, 5), datetime(2026, 3, day, 10).timestamp(), "p", "s")], schema)
-                     for day in (1, 5))
-    table, marks = song_mentions_table(spark, scratch, None), _arrival_marks(spark, scratch, None)
-    closed = MergeOnReadLog(spark, f"{scratch}/closed_songs", "window_start timestamp_ntz, song string, comments long, posts long")
-
-    class Stopped(MergeOnReadLog):
-        def append(self, batch, batch_id):
-            raise KeyboardInterrupt
-
-    table.append(first, 0)
-    _emit_closed(table, closed, marks, _song_fold, first, 0)
-    table.append(second, 1)
-    with pytest.raises(KeyboardInterrupt):
-        _emit_closed(table, Stopped(spark, f"{scratch}/closed_songs", closed.schema), marks, _song_fold, second, 1)
-    for _ in range(2):
-        _emit_closed(table, closed, marks, _song_fold, second, 1)
-    assert [(r.song, r.comments) for r in closed.rows().collect()] == [("s", 1)]
+@pytest.mark.parametrize("runner", ["ingest_comments_incremental", "stream_post_sentiment", "stream_comment_counts_hourly",
+                                    "stream_keyword_mentions_daily", "stream_song_mentions_hourly", "stream_upsert_posts",
+                                    "stream_trend_tagging"])
+def test_tables_stored_as_folders(spark, data_root, scratch, runner):
+    src = f"{data_root}/sf0.001"
+    for name in ("comments", "posts", "lexicon", "modifiers"):
+        spark.read.parquet(f"{src}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    whole = _rows(getattr(runs, runner)(spark, src))
+    assert whole and _rows(getattr(runs, runner)(spark, scratch)) == whole
+
+
+def _comment(name, written, arrived, author="ann"):
+    # made-up comments of March 2026; days may have fractions
+    start = datetime(2026, 3, 1)
+    return (name, "p", "t3_p", author, "a song", 1, "Music", 1772323200.0 + 86400 * written, None, start + timedelta(days=arrived))
+
+
+def test_late_records_update_emitted_windows(spark, scratch):
+    tables, out = f"{scratch}/in", f"{scratch}/out"
+
+    def arrive(*rows):
+        _tables(spark, tables, "comments", rows, COMMENTS)
+        jobs.comment_counts_hourly(spark, tables, out)
+        return {r.window_start.day: (r.comments, r.commenters, r.late) for r in jobs.read_closed(spark, out, ["subreddit", "window_start"]).collect()}
+
+    assert arrive(_comment("a", 0, 0), _comment("b", 0, 0.5, "bob"), _comment("c", 4, 4)) == {1: (2, 2, 0)}
+    assert arrive(_comment("d", 0, 5)) == {1: (2, 2, 1)}
+    assert arrive(_comment("a", 0, 6), _comment("e", 0, 7, None), _comment("f", 9, 9)) == {1: (2, 2, 2), 5: (1, 1, 0)}
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark, scratch):
+    out = f"{scratch}/again"
+    arrivals = [(n, "Music", "ann", 1772323200.0 + 86400 * day, datetime(2026, 3, 1 + day), True) for day, n in enumerate("abcd")]
+    rows = spark.createDataFrame(arrivals, jobs.ARRIVAL_SCHEMA)
+    seen = []
+    for batch, day in enumerate([1, 4, 4]):
+        known = rows.where(F.col("ingested_at") <= datetime(2026, 3, day))
+        jobs.emit_windows(spark, out, jobs.hourly_counts, known.union(known), known, min(batch, 1))
+        seen.append(_rows(jobs.read_closed(spark, out, ["subreddit", "window_start"])))
+    assert seen[0] == [] and len(seen[1]) == 2 and seen[1] == seen[2]
+
+
+def test_edits_replace_the_sentiment_of_a_post(spark, scratch):
+    tables, out = f"{scratch}/in", f"{scratch}/out"
+    _tables(spark, tables, "lexicon", [("good", 2.0), ("bad", -2.0)], "token string, valence double")
+    _tables(spark, tables, "modifiers", [("very", "booster", 0.3)], "token string, kind string, weight double")
+    labels = []
+    for day, body in enumerate(["good", "bad"]):
+        _tables(spark, tables, "comments", [(*_comment("a", 0, day)[:4], body, *_comment("a", 0, day)[5:])], COMMENTS)
+        _tables(spark, tables, "comments", [("other", "q", *_comment("a", 0, 0)[2:])] if not day else [], COMMENTS)
+        jobs.post_sentiment(spark, tables, out)
+        labels.append({r.post_id: (r.comments, r.sentiment_label) for r in jobs.read_post_sentiment(spark, out).collect()})
+    assert labels == [{"p": (1, "positive"), "q": (1, "neutral")}, {"p": (1, "negative"), "q": (1, "neutral")}]

@@ -1,17 +1,4 @@
-"""A persistent current-posts table, one row per post, upserted batch by batch.
-
-The table is merge-on-read over a commit log (``sources.commit_log``):
-
-- ``upsert`` writes only the batch's listing records into a new folder and commits it, so an
-  upsert costs O(batch) however large the table is;
-- ``read`` folds the newest committed snapshot and every batch committed after it with
-  ``merge_current_posts`` (newest record per post, first sighting, number of distinct snapshots);
-- ``compact`` writes that fold as a new snapshot, so later reads start from it.
-
-The fold depends only on the set of records, so batches may arrive in any order or split, and a
-batch applied twice changes nothing. Nothing is ever deleted; an interrupted write is never
-committed and so never read.
-"""
+"""A persistent table of current posts, one row per post, fed batch by batch."""
 
 from __future__ import annotations
 
@@ -19,78 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.schemas import POSTS
-from trendlens.sources.commit_log import CommitLog
-from trendlens.sources.posts import merge_current_posts
-
-CURRENT_COLUMNS = ["post_id", "post_row_id", "subreddit", "title", "text", "author", "score",
-                   "num_comments", "created_utc", "url", "permalink", "listing_rank", "snapshot_ts",
-                   "first_seen", "times_seen"]
-SNAPSHOT = "snapshot"
-BATCH = "batch"
-
-
-class CurrentPostsTable:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.log = CommitLog(spark, self.path)
-
-    def _entries(self) -> list[tuple[int, str]]:
-        return sorted(self.log.committed().items())
-
-    def _fold(self) -> tuple[DataFrame | None, DataFrame | None, int | None]:
-        entries = self._entries()
-        if not entries:
-            return None, None, None
-        snapshots = [(k, f) for k, f in entries if f.rsplit("/", 1)[-1].startswith(SNAPSHOT)]
-        current = sightings = None
-        start = -1
-        if snapshots:
-            start, folder = snapshots[-1]
-            current = self.spark.read.parquet(f"{folder}/current")
-            sightings = self.spark.read.parquet(f"{folder}/sightings")
-        batches = [f for k, f in entries if k > start and f.rsplit("/", 1)[-1].startswith(BATCH)]
-        if batches:
-            rows = self.spark.read.schema(POSTS).parquet(*batches)
-            current, sightings = merge_current_posts(rows, current, sightings)
-        return current, sightings, entries[-1][0]
+from trendlens.sources.appended import append_records, read_records
 
-    def pending(self) -> int:
-        """Batches committed after the newest snapshot (all batches when there is none)."""
-        entries = self._entries()
-        start = max((k for k, f in entries if f.rsplit("/", 1)[-1].startswith(SNAPSHOT)), default=-1)
-        return sum(1 for k, f in entries if k > start and f.rsplit("/", 1)[-1].startswith(BATCH))
 
-    def read(self) -> DataFrame:
-        """The table (empty, with its schema, before the first upsert)."""
-        current, _, _ = self._fold()
-        if current is None:
-            empty = self.spark.createDataFrame([], POSTS)
-            return empty.select(*POSTS.fieldNames(),
-                                F.lit(None).cast("timestamp_ntz").alias("first_seen"),
-                                F.lit(None).cast("long").alias("times_seen")).select(*CURRENT_COLUMNS)
-        return current.select(*CURRENT_COLUMNS)
+def upsert_posts(batch: DataFrame, path: str) -> None:
+    """Add listing records to the table at ``path``; the cost follows the batch, not the table."""
+    append_records(batch.select(*POSTS.fieldNames()), path)
 
-    def _next_key(self) -> int:
-        entries = self._entries()
-        return entries[-1][0] + 1 if entries else 0
 
-    def upsert(self, batch: DataFrame, batch_id: int | None = None) -> int:
-        """Commit a batch of listing records (rows with the posts schema); returns its log key."""
-        key = self._next_key()
-        folder = self.log.new_folder(f"{BATCH}-{key}")
-        batch.select(*POSTS.fieldNames()).write.parquet(folder)
-        self.log.commit(key, folder)
-        return key
+def read_current_posts(spark: SparkSession, path: str) -> DataFrame:
+    """Each post's newest record, with ``first_seen`` and ``times_seen`` (different snapshots it was in).
 
-    def compact(self) -> int | None:
-        """Write the current fold as a snapshot that later reads start from; returns its key."""
-        current, sightings, _ = self._fold()
-        if current is None:
-            return None
-        key = self._next_key()
-        folder = self.log.new_folder(f"{SNAPSHOT}-{key}")
-        sightings.write.parquet(f"{folder}/sightings")
-        current.select(*CURRENT_COLUMNS).write.parquet(f"{folder}/current")
-        self.log.commit(key, folder)
-        return key
+    Newest is the greatest ``snapshot_ts``, then ``post_row_id``. Records that were added twice, or late,
+    change nothing.
+    """
+    values = ["snapshot_ts", "post_row_id", *(c for c in POSTS.fieldNames() if c not in ("post_id", "snapshot_ts", "post_row_id"))]
+    posts = read_records(spark, path, POSTS).groupBy("post_id").agg(
+        F.max(F.struct(*values)).alias("newest"), F.min("snapshot_ts").alias("first_seen"), F.count_distinct("snapshot_ts").alias("times_seen"))
+    order = ["post_id", "post_row_id", *(c for c in POSTS.fieldNames() if c not in ("post_id", "post_row_id"))]
+    return posts.select("post_id", "newest.*", "first_seen", "times_seen").select(*order, "first_seen", "times_seen")

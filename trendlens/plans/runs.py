@@ -43,10 +43,10 @@ def validate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_latest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge every listing snapshot into a persistent current-posts table and return it."""
-    from trendlens.plans.current import CurrentPostsTable
-    table = CurrentPostsTable(spark, new_run_dir(spark, "current_posts"))
-    table.upsert(Tables(spark, tables_dir).posts())
-    return table.read()
+    from trendlens.plans.current import read_current_posts, upsert_posts
+    path = new_run_dir(spark, "current_posts")
+    upsert_posts(Tables(spark, tables_dir).posts(), path)
+    return read_current_posts(spark, path)
 
 
 def conform_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Listing snapshots: current posts, listing collection, validation and the current-posts table."""
+"""Listing snapshots: current posts, listing collection and validation."""
 
 from __future__ import annotations
 
@@ -79,29 +79,3 @@ def conform_posts(posts: DataFrame) -> DataFrame:
         author_col.alias("post_author"),
     )
 
-
-def post_sightings(posts: DataFrame) -> DataFrame:
-    """Distinct (post_id, snapshot_ts) pairs: in which snapshots each post was seen."""
-    return posts.select("post_id", "snapshot_ts").distinct()
-
-
-def merge_current_posts(batch: DataFrame, current: DataFrame | None = None,
-                        sightings: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of listing records into the current-posts table.
-
-    ``current`` holds one row per post (newest record plus ``first_seen``); ``sightings`` holds the
-    distinct (post_id, snapshot_ts) pairs seen so far. Both results are pure functions of the union
-    of all batches merged, so merging batches in any order or split, or the same batch twice, gives
-    the same table. Returns ``(current, sightings)``; ``times_seen`` is the number of sightings.
-    """
-    batch_sightings = post_sightings(batch)
-    all_sightings = batch_sightings if sightings is None else (
-        sightings.unionByName(batch_sightings).distinct())
-    records = batch.withColumn("first_seen", F.col("snapshot_ts"))
-    if current is not None:
-        records = records.unionByName(current.drop("times_seen"))
-    newest = latest_by(records.drop("first_seen"), ["post_id"], ["snapshot_ts", "post_row_id"])
-    first = records.groupBy("post_id").agg(F.min("first_seen").alias("first_seen"))
-    times = all_sightings.groupBy("post_id").agg(F.count(F.lit(1)).alias("times_seen"))
-    merged = newest.join(first, "post_id").join(times, "post_id")
-    return merged, all_sightings
