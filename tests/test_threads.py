@@ -1,5 +1,8 @@
 import json
 
+import pytest
+
+from trendlens.sources import json_walk
 from trendlens.sources.threads import extract_thread_comments, flatten_comments, parse_payloads, thread_fetch_outcomes
 
 TREE = json.dumps([
@@ -49,3 +52,35 @@ def test_deep_and_long_payloads_and_text_after_the_end(spark):
     assert [r.valid_json for r in parse_payloads(threads).orderBy("fetch_id").collect()] == [True, False, False, False]
     rows = flatten_comments(_threads(spark, [(1, "p", 200, long)])).selectExpr("comment_id", "length(body) as n").collect()
     assert [tuple(r) for r in rows] == [("c", 25_000_000)]
+
+
+def test_trees_that_the_built_in_parser_refuses(spark):
+    # made-up trees: 5,000 replies below each other, and objects that repeat a key
+    deep = '""'
+    for k in reversed(range(5000)):
+        deep = '{"data":{"children":[{"kind":"t1","data":{"id":"c%d","author":"ann","body":"b","replies":%s}}]}}' % (k, deep)
+    twice = '[{"a":1,"a":2},{"data":{"children":[{"kind":"t1","data":{"id":"x","id":"y","body":"\\ud800 é","author":""}}, {"kind":"more"}]}}]'
+    threads = _threads(spark, [(1, "p", 200, f"[{{}},{deep}]"), (2, "q", 200, twice), (3, "r", 200, '{"a":1,"a":2}'), (4, "s", 200, "[" * 9000), (5, "t", 200, TREE)])
+    rows = flatten_comments(threads).orderBy("fetch_id", "seq").collect()
+    assert [(r.seq, r.comment_id, r.depth) for r in rows if r.fetch_id == 1] == [(k + 1, f"c{k}", k) for k in range(5000)]
+    assert [tuple(r) for r in rows if r.fetch_id == 2] == [(2, "q", 1, "y", "[deleted]", "\ufffd é", 0)]
+    assert [r.comment_id for r in rows if r.fetch_id == 5] == ["c1", "c2", "c3"]
+    outcomes = {r.outcome: (r.fetches, r.comments) for r in thread_fetch_outcomes(threads).collect()}
+    assert outcomes == {"ok": (3, 5004), "bad_shape": (1, 0), "unparseable": (1, 0)}
+    _, quarantine = extract_thread_comments(threads)
+    assert sorted((r.post_id, r.reason) for r in quarantine.collect()) == [("r", "not_a_listing_pair"), ("s", "invalid_json")]
+
+
+def _numbers_as_zero(text):
+    return json.loads(text, parse_int=lambda _: 0, parse_float=lambda _: 0)
+
+
+@pytest.mark.parametrize("text", [TREE, " [ 1 , -2.5e+3 , { } , [ ] , true,false,null ] ", '"a\\u00e9\\n"', '{"a":{"b":[{"c":"d"},[]]},"e":0}'])
+def test_walker_reads_what_json_reads(text):
+    assert json_walk.parse_json(text) == _numbers_as_zero(text)
+
+
+@pytest.mark.parametrize("text", ["", "[", "[1,]", "{,}", '{"a"}', '{"a":}', "[1] 2", "01", "+1", '"a', "nul", "[1}", '{"a":1,}', "NaN", '"\n"'])
+def test_walker_refuses_broken_text(text):
+    with pytest.raises(ValueError):
+        json_walk.parse_json(text)

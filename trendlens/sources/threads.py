@@ -1,21 +1,27 @@
 """Downloaded comment-tree payloads: flattening, fetch outcomes and per-post extraction.
 
-A payload is parsed once into Spark's VARIANT type (invalid JSON gives null), and the tree is walked one nesting level per round: the children arrays of the current level are
-exploded, ``t1`` children are kept, and their reply listings form the next level. The walk carries
-each comment's path of child positions, and sorting by that path restores the pre-order. Every
-round is checkpointed, so deep trees do not grow the plan, and the loop ends when a level is empty.
+A payload is parsed once into Spark's VARIANT type, and the tree is walked one nesting level per
+round: the children arrays of the current level are exploded, ``t1`` children are kept, and their
+reply listings form the next level. The walk carries each comment's path of child positions, and
+sorting by that path restores the pre-order. Every round is checkpointed, so deep trees do not grow
+the plan, and the loop ends when a level is empty.
+
+The few payloads that this parser refuses (broken ones, but also valid ones nested very deeply or with
+a repeated key) are read by ``json_walk``, one at a time.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.session import cut_lineage
+from trendlens.sources import json_walk
 
 DELETED = "[deleted]"
-#: JSON levels that the parser may nest: a reply takes four or five, and deeper ones end its stack.
-MAX_NESTING = 3000
+#: JSON levels that Spark's parser may nest: a reply takes four or five. Deeper trees are read by ``json_walk``.
+MAX_NESTING = 500
 #: Characters in one JSON string at most; Spark's own limit for a string.
 MAX_STRING = 2_000_000_000
 CHILDREN_OF_LISTING = "'$[1].data.children', 'array<variant>'"
@@ -38,14 +44,39 @@ def parse_json(payload: str) -> F.Column:
     return F.expr(f"if(size(try_variant_get({pair}, '$', 'array<variant>')) = 2, variant_get({pair}, '$[0]'), null)")
 
 
+READ = "valid boolean, listing boolean, object boolean, comments array<struct<comment_id:string,author:string,body:string,depth:int>>"
+
+
+def _read_refused(payloads: pd.Series) -> pd.DataFrame:
+    rows = []
+    for payload in payloads:
+        try:
+            value = None if payload is None else json_walk.parse_json(payload)
+            valid = payload is not None
+        except ValueError:
+            value, valid = None, False
+        listing = isinstance(value, list) and len(value) >= 2
+        second = value[1] if listing else None
+        rows.append((valid, listing, isinstance(second, dict),
+                     [dict(zip(("comment_id", "author", "body", "depth"), c)) for c in json_walk.walk_comments(second)]))
+    return pd.DataFrame(rows, columns=["valid", "listing", "object", "comments"])
+
+
 def parse_payloads(threads: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed payload, null when absent or invalid) and shape flags."""
+    """Add the parsed payload and its shape.
+
+    ``doc`` is the payload as VARIANT; where Spark's parser refuses it, ``doc`` is null and ``read`` holds the
+    comments found another way. ``valid_json``, ``listing_shape`` (an array of two or more) and
+    ``second_is_object`` hold for both.
+    """
     parsed = threads.withColumn("doc", parse_json("payload"))
+    # parsed payloads go to Python as nulls
+    parsed = parsed.withColumn("read", F.pandas_udf(_read_refused, READ)(F.when(F.col("doc").isNull(), F.col("payload"))))
     as_array = F.expr("try_variant_get(doc, '$', 'array<variant>')")
     return parsed.withColumns({
-        "valid_json": F.col("doc").isNotNull(),
-        "listing_shape": F.coalesce(F.size(as_array) >= 2, F.lit(False)),
-        "second_is_object": F.expr("try_variant_get(doc, '$[1]', 'map<string, variant>')").isNotNull(),
+        "valid_json": F.col("doc").isNotNull() | F.col("read.valid"),
+        "listing_shape": F.coalesce(F.size(as_array) >= 2, F.lit(False)) | F.col("read.listing"),
+        "second_is_object": F.expr("try_variant_get(doc, '$[1]', 'map<string, variant>')").isNotNull() | F.col("read.object"),
     })
 
 
@@ -77,9 +108,12 @@ def flatten_parsed(parsed: DataFrame, keys=("fetch_id", "post_id")) -> DataFrame
     name = F.col("author")
     text = F.col("body")
     ordered = Window.partitionBy(*keys).orderBy("path")
+    refused = parsed.where("doc is null and payload is not null").select(*keys, F.posexplode("read.comments").alias("pos", "c"))
+    rows = rows.withColumn("seq", F.row_number().over(ordered)).select(*keys, "seq", "comment_id", "author", "body", "depth").unionByName(
+        refused.select(*keys, (F.col("pos") + 1).alias("seq"), "c.*"))
     return rows.select(
         *keys,
-        F.row_number().over(ordered).cast("long").alias("seq"),
+        F.col("seq").cast("long").alias("seq"),
         "comment_id",
         F.when(name.isNull() | (name == ""), F.lit(DELETED)).otherwise(name).alias("author"),
         F.coalesce(F.nullif(text, F.lit("")), F.lit("")).alias("body"),
