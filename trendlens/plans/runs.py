@@ -336,6 +336,12 @@ def score_posts_with_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_with_saved_model(model_dir, joined)
 
 
+def forecast_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast how far the newest posts will rise from their first sighting; the model is saved."""
+    from trendlens.plans.training import forecast_engagement as run
+    return run(Tables(spark, tables_dir).posts(), f"{new_run_dir(spark, 'models')}/engagement_forecast")
+
+
 # ---- comment trees -------------------------------------------------------------------------------
 
 def flatten_comments(spark: SparkSession, tables_dir: str) -> DataFrame:

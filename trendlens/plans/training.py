@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlens.operators import forecast as FC
 from trendlens.operators import ml as M
 from trendlens.session import cut_lineage
 
@@ -57,3 +58,18 @@ def load_model(path: str) -> PipelineModel:
 def score_with_saved_model(model_dir: str, joined: DataFrame) -> DataFrame:
     """Predict an engagement label for every model-input row with a saved forest."""
     return M.predict(load_model(model_dir), joined)
+
+
+def forecast_engagement(posts: DataFrame, model_dir: str) -> DataFrame:
+    """Forecast the final engagement level of the newest quarter of posts from their first sighting.
+
+    The model is fitted on the posts seen earlier, saved to ``model_dir`` and read back. Returns post_id,
+    first_label, label and prediction; no row without posts that were seen in two snapshots.
+    """
+    sightings = cut_lineage(FC.first_sightings(posts))
+    until = FC.split_time(sightings)
+    if until is None:
+        return sightings.select("post_id", "first_label", "label", F.lit("LOW").alias("prediction"))
+    FC.fit_forecast(sightings.where(F.col("snapshot_ts") <= until)).write().save(model_dir)
+    return load_model(model_dir).transform(sightings.where(F.col("snapshot_ts") > until)).select(
+        "post_id", "first_label", "label", "prediction")
