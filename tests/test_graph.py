@@ -93,6 +93,25 @@ def test_betweenness_matches_brute_force(spark):
     assert full == pytest.approx(got)
 
 
+def test_betweenness_with_twins_matches_brute_force(spark):
+    # three posts with commenters of one post each (linked twins), two stars (twins apart) and a bridge
+    groups = ["abcdxy", "efgxz", "hiz"]
+    pairs = {tuple(sorted(p)) for g in groups for p in itertools.combinations(g, 2)}
+    pairs |= {("a", c) for c in "mnop"} | {("m", "z"), ("n", "z"), ("o", "z"), ("p", "z")} | {("q", "z"), ("r", "z")}
+    pairs, users = sorted(tuple(sorted(p)) for p in pairs), sorted("abcdefghimnopqrxyz" + "s")
+    nodes = spark.createDataFrame([(u,) for u in users], "user string")
+    edges = spark.createDataFrame([(a, b, 1) for a, b in pairs], "src string, dst string, weight bigint")
+    twins, links = G.merge_twins(edges)
+    assert {tuple(r) for r in twins.where("size > 1").collect()} == {
+        *((u, "b", 4, False) for u in "bcdy"), *((u, "e", 3, False) for u in "efg"), *((u, "h", 2, False) for u in "hi"),
+        *((u, "m", 4, True) for u in "mnop"), *((u, "q", 2, True) for u in "qr")}
+    assert links.count() < len(pairs)
+    want = _brute_betweenness(users, pairs)
+    for batch in (100, 3):
+        got = {r.user: r.betweenness for r in G.betweenness(nodes, edges, len(users), batch_size=batch).collect()}
+        assert got == pytest.approx(want, abs=1e-9)
+
+
 @pytest.mark.parametrize("pairs,users,expected", [
     ([("a", "b"), ("b", "c"), ("c", "d"), ("d", "e")], "abcde", [0, 0.5, 2 / 3, 0.5, 0]),
     ([("a", "b"), ("b", "c"), ("c", "d"), ("a", "d")], "abcd", [1 / 6] * 4),

@@ -16,8 +16,9 @@ Scale notes:
 - PageRank keeps the directed edge table checkpointed and partitioned by (src, salt); only the
   rank vector moves each round. Sources with many edges are split over several salts.
 - Betweenness is Brandes' algorithm run level-synchronously for a batch of sources at once
-  (frontier joins, anti-joins against the two previous levels, then a backward sweep). Exact work
-  is O(n m); ``betweenness(..., k=...)`` samples k sources (Brandes and Pich, 2007).
+  (frontier joins, anti-joins against the two previous levels, then a backward sweep), after users
+  with equal neighbours have been merged (``merge_twins``), which changes no value. Exact work is
+  O(n m) in what is left; ``betweenness(..., k=...)`` samples k sources (Brandes and Pich, 2007).
 - Every iteration checkpoints to the cluster's shared checkpoint folder to cut lineage.
 """
 
@@ -274,32 +275,62 @@ def pagerank_by_posts(nodes: DataFrame, counts: DataFrame, author_edges: DataFra
     raise PageRankNotConverged(f"PageRank did not converge in {max_iter} rounds")
 
 
-def _adjacency(edges: DataFrame) -> DataFrame:
-    both = _both_directions(edges).select(F.col("src").alias("node"), F.col("dst").alias("nbr"))
-    return cut_lineage(both.distinct().repartition("node"))
+def merge_twins(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Reduce a graph to one node for all users with equal neighbours; shortest paths stay the same.
 
+    Twins are either all linked with each other (such as those who commented on one post only) or none is.
+    No shortest path leads through one twin to or from another. Returns
 
-def _brandes_batch(sources: DataFrame, adj: DataFrame) -> DataFrame | None:
-    """Dependency sums (user, dep) of one batch of sources; None when the batch is empty."""
-    level = cut_lineage(sources.select(F.col("user").alias("s"), F.col("user").alias("node"),
-                                       F.lit(1.0).alias("sigma")))
+    - ``twins``: ``node``, its ``twin`` (smallest of its group, which stands for it), ``size`` of the group
+      and ``apart`` (its twins are not linked);
+    - ``links``: ``node``, ``nbr`` and ``size`` (users that ``nbr`` stands for), in both directions.
+
+    Neighbourhoods are compared by 128 bits of hashes, so no list of neighbours is formed.
+    """
+    both = cut_lineage(_both_directions(edges).select(F.col("src").alias("node"), F.col("dst").alias("nbr")).distinct().repartition("node"))
+    prints = both.groupBy("node").agg(*(F.bit_xor(F.xxhash64("nbr", F.lit(k))).alias(f"open{k}") for k in (1, 2)))
+    prints = cut_lineage(prints.withColumns({f"closed{k}": F.col(f"open{k}").bitwiseXOR(F.xxhash64("node", F.lit(k))) for k in (1, 2)}))
+    groups = None
+    for kind in ("open", "closed"):
+        keys = [f"{kind}1", f"{kind}2"]
+        shared = prints.groupBy(*keys).agg(F.min("node").alias("twin"), F.count(F.lit(1)).alias("size")).where("size > 1")
+        found = prints.join(shared, keys).select("node", "twin", "size", F.lit(kind == "open").alias("apart"))
+        groups = found if groups is None else groups.unionByName(found)
+    twins = cut_lineage(prints.select("node").join(groups, "node", "left").select(
+        "node", F.coalesce("twin", "node").alias("twin"), F.coalesce("size", F.lit(1)).alias("size"), F.coalesce("apart", F.lit(False)).alias("apart")))
+    kept = twins.where("node = twin")
+    links = both.join(kept.select("node"), "node", "left_semi").join(kept.select(F.col("node").alias("nbr"), "size"), "nbr")
+    return twins, cut_lineage(links.select("node", "nbr", "size").repartition("node"))
+
+
+def _brandes_batch(sources: DataFrame, links: DataFrame) -> DataFrame | None:
+    """Dependency sums (node, dep) of one batch of sources; None when the batch is empty.
+
+    ``sources`` has ``node``, ``apart`` and ``times`` (users that it is searched for). A node of a level
+    stands for ``size`` users, each reached by ``sigma`` shortest paths from one source.
+    """
+    level = cut_lineage(sources.select(F.col("node").alias("s"), "node", F.lit(1.0).alias("sigma"),
+                                       F.lit(1).cast("long").alias("size"), "apart"))
     if level.isEmpty():
         return None
-    levels = [level]
-    previous = None
+    # twins of the source that aren't linked with it are met again two steps away
+    previous, levels = level.where("not apart"), [level.drop("apart")]
+    level = levels[0]
     while True:
-        reach = (level.join(adj, "node")
-                 .groupBy("s", F.col("nbr").alias("node")).agg(F.sum("sigma").alias("sigma")))
+        reach = (level.join(links.withColumnRenamed("size", "n"), "node")
+                 .groupBy("s", F.col("nbr").alias("node"), "n").agg(F.sum(F.col("sigma") * F.col("size")).alias("sigma")))
         # On an undirected graph the neighbours of level d lie on levels d - 1, d and d + 1.
-        seen = level.select("s", "node")
-        if previous is not None:
-            seen = seen.unionByName(previous.select("s", "node"))
-        reach = reach.join(seen, ["s", "node"], "left_anti")
-        nxt = cut_lineage(reach)
+        seen = previous.select("s", "node")
+        if len(levels) > 1:
+            seen = seen.unionByName(level.select("s", "node"))
+        nxt = cut_lineage(reach.join(seen, ["s", "node"], "left_anti").select(
+            "s", "node", "sigma", (F.col("n") - (F.col("s") == F.col("node")).cast("long")).alias("size")))
         if nxt.isEmpty():
             break
+        if len(levels) > 1:
+            previous = level
         levels.append(nxt)
-        previous, level = level, nxt
+        level = nxt
     # Backward sweep: delta(v) = sigma(v) * sum over successors w of (1 + delta(w)) / sigma(w).
     # Each level is expanded from whichever side is smaller: pushing from the successors or
     # pulling from the predecessors gives the same sums with fewer joined rows.
@@ -308,28 +339,30 @@ def _brandes_batch(sources: DataFrame, adj: DataFrame) -> DataFrame | None:
     below = levels[-1].withColumn("delta", F.lit(0.0))
     for d in range(len(levels) - 1, 0, -1):
         coef = below.select("s", F.col("node").alias("w"),
-                            ((1.0 + F.col("delta")) / F.col("sigma")).alias("coef"))
+                            (F.col("size") * (1.0 + F.col("delta")) / F.col("sigma")).alias("coef"))
         parents = levels[d - 1]
         if sizes[d - 1] < sizes[d]:
-            candidates = parents.select("s", "node").join(adj, "node").select(
+            candidates = parents.select("s", "node").join(links, "node").select(
                 "s", "node", F.col("nbr").alias("w"))
             up = candidates.join(coef, ["s", "w"]).select("s", "node", "coef")
         else:
-            up = (coef.join(adj.withColumnRenamed("node", "w"), "w")
+            up = (coef.join(links.select(F.col("node").alias("w"), "nbr"), "w")
                   .select("s", F.col("nbr").alias("node"), "coef"))
         agg = up.groupBy("s", "node").agg(F.sum("coef").alias("csum"))
         current = cut_lineage(
             parents.join(agg, ["s", "node"], "left")
-            .select("s", "node", "sigma",
+            .select("s", "node", "sigma", "size",
                     (F.col("sigma") * F.coalesce("csum", F.lit(0.0))).alias("delta")))
-        deps.append(below.select(F.col("node").alias("user"), F.col("delta").alias("dep")))
+        deps.append(below.select("s", "node", "delta"))
         below = current
     if not deps:
         return None
     out = deps[0]
     for extra in deps[1:]:
         out = out.unionByName(extra)
-    return out.groupBy("user").agg(F.sum("dep").alias("dep"))
+    # a batch has a bounded number of sources
+    times = F.broadcast(sources.select(F.col("node").alias("s"), "times"))
+    return out.join(times, "s").groupBy("node").agg(F.sum(F.col("delta") * F.col("times")).alias("dep"))
 
 
 def index_graph(nodes: DataFrame, edges: DataFrame):
@@ -370,20 +403,21 @@ def betweenness(nodes: DataFrame, edges: DataFrame, n: int, k: int | None = None
     total = None
     if n > 2 and edges.limit(1).count() > 0:
         ids, indexed = index_graph(users, edges)
-        adj = _adjacency(indexed)
-        batches = max(1, -(-n_sources // batch_size))
-        keyed = cut_lineage(sources.withColumn(
-            "_batch", F.pmod(F.xxhash64("user", F.lit(seed + 1)), F.lit(batches)))
-            .join(ids, "user").select(F.col("uid"), "_batch"))
+        twins, links = merge_twins(indexed)
+        # one search serves all sources with equal neighbours
+        searched = cut_lineage(sources.join(ids, "user").select(F.col("uid").alias("node")).join(twins, "node")
+                               .groupBy(F.col("twin").alias("node"), "apart").agg(F.count(F.lit(1)).alias("times"), F.max("size").alias("size")))
+        searched = searched.select("node", (F.col("apart") & (F.col("size") > 1)).alias("apart"), "times")
+        batches = max(1, -(-searched.count() // batch_size))
         for b in range(batches):
-            part = _brandes_batch(keyed.where(F.col("_batch") == b).select(F.col("uid").alias("user")), adj)
+            part = _brandes_batch(searched.where(F.pmod(F.xxhash64("node", F.lit(seed + 1)), F.lit(batches)) == b), links)
             if part is None:
                 continue
             total = part if total is None else cut_lineage(
-                total.unionByName(part).groupBy("user").agg(F.sum("dep").alias("dep")))
+                total.unionByName(part).groupBy("node").agg(F.sum("dep").alias("dep")))
         if total is not None:
-            total = total.join(ids.select(F.col("uid").alias("user"), F.col("user").alias("name")),
-                               "user").select(F.col("name").alias("user"), "dep")
+            total = (twins.select(F.col("node").alias("uid"), F.col("twin").alias("node")).join(total, "node")
+                     .join(ids, "uid").select("user", "dep"))
     if total is None:
         total = spark.createDataFrame([], "user string, dep double")
     return (users.join(total, "user", "left")
