@@ -10,7 +10,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -143,6 +143,11 @@ def predict_languages(column: pa.Array, model: LanguageModel, numbers: np.ndarra
     return ([model.languages[b] if s else UNDETERMINED for b, s in zip(best, sizes)], np.where(sizes > 0, score, 0))
 
 
+def is_sampled(hashed: str, count: str, wanted: int) -> Column:
+    """Whether a row is among about ``wanted`` of ``count`` rows, at any count; decided by a hash of the row."""
+    return F.pmod(hashed, F.lit(1 << 40)).cast("double") * F.col(count) <= float(wanted * (1 << 40))
+
+
 def sample_texts(labelled: DataFrame, fit_chars: int = FIT_CHARS, fit_documents: int = FIT_DOCUMENTS) -> list[tuple[str, str]]:
     """Whole documents of each language (``lang``, ``text``), up to about ``fit_chars`` characters of each.
 
@@ -151,7 +156,7 @@ def sample_texts(labelled: DataFrame, fit_chars: int = FIT_CHARS, fit_documents:
     """
     labelled = labelled.where("lang is not null and length(text) > 0").select("lang", "text", F.xxhash64("text").alias("hash"))
     counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    near = labelled.join(F.broadcast(counts), "lang").where(F.pmod("hash", F.lit(1 << 40)) * F.col("n") <= float(fit_documents * (1 << 40)))
+    near = labelled.join(F.broadcast(counts), "lang").where(is_sampled("hash", "n", fit_documents))
     order = W.partitionBy("lang").orderBy(F.length("text") > fit_chars // 10, "hash", "text")
     near = near.withColumn("before", F.sum(F.length("text")).over(order.rowsBetween(W.unboundedPreceding, W.currentRow)) - F.length("text"))
     return sorted((row["lang"], row["text"]) for row in near.where(F.col("before") < fit_chars).select("lang", "text").collect())
