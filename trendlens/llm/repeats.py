@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.scratch import Scratch
-from trendlens.llm.words import slices, text_bytes, window_hashes, word_hashes, word_spans
+from trendlens.llm.words import mix, slices, text_bytes, window_hashes, word_hashes, word_spans
 
 #: Consecutive words that make a passage worth removing.
 WINDOW = 20
@@ -52,7 +52,8 @@ def _index(window: int, bits: int):
         starts = np.concatenate([np.arange(n) for n in sizes])
         late = np.zeros(len(hashes), bool)
         late[_later(docs, starts, hashes)] = True
-        rows = [(number % (1 << bits), True, pack_places(docs[late], starts[late]))] if late.any() else []
+        # what is settled already goes to any shard, evenly
+        rows = [(int(mix(np.array([number], np.uint64))[0] >> np.uint64(64 - bits)), True, pack_places(docs[late], starts[late]))] if late.any() else []
         docs, starts, hashes = docs[~late], starts[~late], hashes[~late]
         shard = (hashes >> np.uint64(64 - bits)).astype(np.int64)
         order = np.argsort(shard.astype(np.uint16) if bits <= 16 else shard, kind="stable")
