@@ -55,14 +55,15 @@ def find_known(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def _context(text: str, start: int) -> str:
-    """The two words before a place, lower-cased; numbers in them count as one."""
-    return re.sub(r"[0-9]+", "0", " ".join(text[max(0, start - 64): start].lower().split()[-2:]))
+def _contexts(text: str, start: int, end: int) -> list[str]:
+    """The two words before a value and the two after it, lower-cased; numbers in them count as one."""
+    before, after = text[max(0, start - 64): start].lower().split()[-2:], text[end: end + 64].lower().split()[:2]
+    return [re.sub(r"[0-9]+", "0", " ".join(x)) for x in ([*before, "_"], ["_", *after]) if len(x) == 3]
 
 
-def find_candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int, str, str]]:
-    """Known values and other words like identifiers: (start, kind or -1, end, context, value)."""
-    found = [(start, kind, end, _context(text, start), text[start:end]) for start, kind, end in known]
+def find_candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int, list[str], str]]:
+    """Known values and other words like identifiers: (start, kind or -1, end, contexts, value)."""
+    found = [(start, kind, end, _contexts(text, start, end), text[start:end]) for start, kind, end in known]
     taken = 0
     for m in _MARKED.finditer(text):
         while taken < len(known) and known[taken][2] <= m.start():
@@ -70,7 +71,8 @@ def find_candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[
         value = _IDENTIFIER.search(m[0])
         if value and (taken == len(known) or known[taken][0] >= m.end()) and ("@" in value[0] or sum("0" <= c <= "9" for c in value[0]) >= 4):
             start = m.start() + value.start()
-            found.append((start, -1, start + len(value[0]), _context(text, start), value[0]))
+            end = start + len(value[0])
+            found.append((start, -1, end, _contexts(text, start, end), value[0]))
     return found
 
 
@@ -79,7 +81,7 @@ _SPANS = "array<struct<start:long,kind:int,end:long>>"
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
-    seen = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("context", pa.string()), ("value", pa.string())]))
+    seen = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("contexts", pa.list_(pa.string())), ("value", pa.string())]))
     for batch in batches:
         for begin in range(0, len(batch), 256):
             part = batch.slice(begin, 256)
@@ -87,30 +89,30 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = [find_known(text) for text in texts]
             yield pa.RecordBatch.from_arrays([
                 part.column(0), part.column(1), pa.array([[dict(zip(("start", "kind", "end"), x)) for x in row] for row in known], span),
-                pa.array([[dict(zip(("start", "kind", "end", "context", "value"), x)) for x in find_candidates(text, row)]
+                pa.array([[dict(zip(("start", "kind", "end", "contexts", "value"), x)) for x in find_candidates(text, row)]
                           for text, row in zip(texts, known)], seen)], ["doc_id", "text_key", "known", "candidates"])
 
 
-def score_contexts(seen: DataFrame, scratch: Scratch, rounds: int = ROUNDS, least_values: int = LEAST_VALUES) -> DataFrame:
-    """Confidence that a value after a context is of a kind: ``context``, ``kind`` and ``confidence``.
+def score_contexts(seen: DataFrame, scratch: Scratch, rounds: int = ROUNDS, least_values: int = LEAST_VALUES,
+                   confidence: float = CONFIDENCE) -> DataFrame:
+    """Contexts that mark values of a kind: ``context``, ``kind`` and ``confidence``.
 
     ``seen`` has ``context``, ``value`` and ``kind`` (-1: unknown). Contexts and values form a graph. A
-    context is as sure of a kind as the mean of its different values, and an unknown value is of a kind
-    unless every context of it errs; known values stay certain. Contexts need ``least_values`` known
-    values of the kind, so chance neighbours of a few identifiers teach nothing.
+    context is as sure of a kind as the mean of its different values. It counts if it is sure enough and
+    comes with ``least_values`` values known to be of the kind, so chance neighbours teach nothing. An
+    unknown value beside such a context is as sure as the surest of them and counts as known in the next
+    round, so discovered values lead to further contexts.
     """
-    links = scratch.save(seen.groupBy("context", "value").agg(F.max("kind").alias("kind")), "context-values")
-    support = links.where("kind >= 0").groupBy("context", "kind").agg(F.count("*").alias("known")).where(F.col("known") >= least_values)
-    support = support.join(links.groupBy("context").agg(F.count("*").alias("values")), "context")
-    support = scratch.save(support, "context-support")
-    unknown = scratch.save(links.where("kind < 0").join(support.select("context", F.col("kind").alias("of"), "known", "values"), "context"), "context-unknown")
-    contexts = support.select("context", "kind", (F.col("known") / F.col("values")).alias("confidence"))
+    links = scratch.save(seen.groupBy("context", "value").agg(F.max("kind").alias("known")), "context-values")
+    totals = scratch.save(links.groupBy("context").agg(F.count("*").alias("values")), "context-sizes")
+    known = seeds = links.where("known >= 0").select("value", F.col("known").alias("kind"), F.lit(1.0).alias("sure")).distinct()
     for turn in range(rounds):
-        scores = unknown.join(contexts.withColumnRenamed("kind", "of"), ["context", "of"]).groupBy("value", "of").agg(
-            (1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-9)))))).alias("score"))
-        gained = unknown.join(scores, ["value", "of"]).groupBy("context", F.col("of").alias("kind")).agg(F.sum("score").alias("gained"))
-        contexts = scratch.save(support.join(gained, ["context", "kind"], "left").select(
-            "context", "kind", ((F.col("known") + F.coalesce("gained", F.lit(0.0))) / F.col("values")).alias("confidence")), f"contexts-{turn}")
+        gained = links.join(known, "value").groupBy("context", "kind").agg(F.sum("sure").alias("gained"), F.count("*").alias("n"))
+        contexts = gained.where(F.col("n") >= least_values).join(totals, "context").select(
+            "context", "kind", (F.col("gained") / F.col("values")).alias("confidence")).where(F.col("confidence") >= confidence)
+        contexts = scratch.save(contexts, f"contexts-{turn}")
+        found = links.where("known < 0").join(contexts, "context").groupBy("value", "kind").agg(F.max("confidence").alias("sure"))
+        known = seeds.union(found)
     return contexts
 
 
@@ -122,18 +124,21 @@ def find_private_data(documents: DataFrame, confidence: float = CONFIDENCE, leas
     ones learned), both arrays of (start, kind, end) in code points, end exclusive, ``kind`` being a
     place in ``KINDS``. Null and empty texts have none. Rows that repeat are searched alike.
 
-    What the rules find are the seeds. The two words before a value are its context; contexts that come
-    with enough seeds of a kind, and hardly with anything else, mark further values with digits or an at
-    sign that no rule knows. Only such values and contexts are shuffled, never texts.
+    What the rules find are the seeds. The two words before a value and the two after it are its contexts;
+    those that come with enough known values of a kind, and hardly with anything else, mark further values
+    with digits or an at sign that no rule knows, and these lead to further contexts. Only such values and
+    contexts are shuffled, never texts.
     """
     scratch = Scratch(documents.sparkSession, "private-data")
     kind = documents.schema["doc_id"].dataType.simpleString()
     rows = scratch.save(documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
-        _scan, f"doc_id {kind}, text_key long, known {_SPANS}, candidates array<struct<start:long,kind:int,end:long,context:string,value:string>>"), "rows")
-    seen = rows.select("doc_id", "text_key", F.explode("candidates").alias("c")).select("doc_id", "text_key", "c.*")
-    contexts = score_contexts(seen, scratch, least_values=least_values).where(F.col("confidence") >= confidence)
+        _scan, f"doc_id {kind}, text_key long, known {_SPANS}, candidates array<struct<start:long,kind:int,end:long,contexts:array<string>,value:string>>"), "rows")
+    seen = rows.select("doc_id", "text_key", F.explode("candidates").alias("c")).select(
+        "doc_id", "text_key", "c.start", "c.end", "c.kind", "c.value", F.explode("c.contexts").alias("context"))
+    contexts = score_contexts(seen, scratch, least_values=least_values, confidence=confidence)
     best = contexts.groupBy("context").agg(F.max_by("kind", F.struct("confidence", -F.col("kind"))).alias("learned"))
-    learned = seen.where("kind < 0").join(best, "context").groupBy("doc_id", "text_key").agg(
+    learned = seen.where("kind < 0").join(best, "context").groupBy("doc_id", "text_key", "start", "end").agg(F.min("learned").alias("learned"))
+    learned = learned.groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("start", F.col("learned").alias("kind"), "end")).alias("learned"))
     learned = learned.select(F.col("doc_id").alias("d"), F.col("text_key").alias("k"), "learned")
     return rows.join(learned, F.expr("doc_id <=> d and text_key = k"), "left").select(
@@ -146,8 +151,9 @@ def mask_private_data(documents: DataFrame, spans: DataFrame) -> DataFrame:
     ``spans`` is what ``find_private_data`` returns for these documents. Of overlapping spans, the text
     that any of them covers goes, and the first names it.
     """
-    found = spans.where("size(spans) > 0").groupBy(F.col("doc_id").alias("d"), F.col("text_key").alias("k")).agg(F.first("spans").alias("found"))
-    rows = documents.join(found.hint("merge"), F.expr("doc_id <=> d and xxhash64(text) = k"), "left")
+    own = "_" * max(map(len, documents.columns))  # names made of it are free
+    found = spans.where("size(spans) > 0").groupBy(F.col("doc_id").alias(f"{own}d"), F.col("text_key").alias(f"{own}k")).agg(F.first("spans").alias(f"{own}s"))
+    rows = documents.join(found.hint("merge"), F.expr(f"doc_id <=> {own}d and xxhash64(text) = {own}k"), "left")
     done = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
     names = F.array(*map(F.lit, KINDS))
 
@@ -158,5 +164,5 @@ def mask_private_data(documents: DataFrame, spans: DataFrame) -> DataFrame:
                                    F.lit("["), F.get(names, span["kind"]), F.lit("]"))).otherwise(acc["text"]).alias("text"),
             F.greatest(acc["at"], span["end"]).alias("at"))
 
-    masked = F.aggregate("found", done, step, lambda acc: F.concat(acc["text"], F.substring("text", acc["at"].cast("int") + 1, F.length("text"))))
-    return rows.withColumn("text", F.when(F.col("found").isNotNull(), masked).otherwise(F.col("text"))).select(documents.columns)
+    masked = F.aggregate(f"{own}s", done, step, lambda acc: F.concat(acc["text"], F.substring("text", acc["at"].cast("int") + 1, F.length("text"))))
+    return rows.withColumn("text", F.when(F.col(f"{own}s").isNotNull(), masked).otherwise(F.col("text"))).select(documents.columns)
