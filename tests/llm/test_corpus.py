@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from trendlens.llm.fingerprints import add_fingerprints, decode_fingerprint, winnow
-from trendlens.llm.language import UNDETERMINED, fit_languages, identify_languages, keep_identified, sample_texts
+from trendlens.llm.language import UNDETERMINED, fit_languages, identify_languages, is_sampled, keep_identified, sample_texts
 from trendlens.llm.mixing import first_words, mix_sources, source_targets, word_count
 from trendlens.llm.packing import pack_documents, plan_tails
 from trendlens.llm.private_data import KINDS, find_known, find_private_data, mask_private_data
@@ -188,6 +188,29 @@ def test_contexts_discover_unknown_identifiers(documents, words):
     assert find_private_data(documents([])).count() == 0
 
 
+def test_discovered_values_lead_to_new_contexts(documents, words):
+    # made-up phone numbers, and extensions that no rule knows; only the latter stand after "desk number"
+    texts = [f"please call +1 555 01{k:05d} {' '.join(words(5))}" for k in range(60)]
+    texts += [f"please call x{k:05d}y {' '.join(words(5))}" for k in range(8)]
+    texts += [f"{' '.join(words(4))} desk number x{k:05d}y {' '.join(words(4))}" for k in range(9)]
+    texts += [f"{' '.join(words(4))} item {' '.join(words(1))} {k:05d} {' '.join(words(4))}" for k in range(50)]
+    table = documents(texts).selectExpr("*", "1 as d", "2 as k", "3 as found")
+    found = find_private_data(table)
+    got = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans] for r in found.collect()}
+    assert got[76] == ["x00008y"]  # seen nowhere else
+    assert all(got[k] for k in range(77)) and not any(got[k] for k in range(77, len(texts)))
+    assert mask_private_data(table, found).where("doc_id = 76").first().text.split()[6] == "[phone]"
+
+
+def test_a_million_spaces_and_ten_billion_documents(spark, documents, tokenizer):
+    text = " " * 1_000_000 + "a"
+    want = len(Tokenizer.from_file(tokenizer).encode(text, add_special_tokens=False).ids)
+    assert {r.doc_tokens for r in pack_documents(documents([text]), tokenizer).collect()} == {want + 1}
+    assert count_tokens(documents([text]), tokenizer).first().tokens == want
+    rows = spark.range(100_000).selectExpr("xxhash64(id) as hash", "10000000000L as n")
+    assert rows.where(is_sampled("hash", "n", 10**9)).count() == pytest.approx(10_000, rel=0.1)
+
+
 def test_token_totals_follow_changes_once(spark, documents, tokenizer):
     table = count_tokens(documents(["one two", "three", None], source="s").withColumn("tokenizer_version", F.lit("1")), tokenizer)
     sizes = {r.doc_id: r.tokens for r in table.collect()}

@@ -8,12 +8,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.llm.tokens import SPLIT, token_bytes
+from trendlens.llm.tokens import SPLIT, load_encoding, token_bytes
 from trendlens.llm.words import slices
 
 #: Encoded pieces and tested pairs that a process remembers; how many changes its speed only.
@@ -124,6 +125,14 @@ def load_byte_pairs(path: str) -> BytePairs:
     return BytePairs(path)
 
 
+def token_ids(path: str, text: str) -> np.ndarray:
+    """Ids of a text, by the fastest encoder that takes it: that one refuses very long runs of white space."""
+    try:
+        return load_encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.frombuffer(load_byte_pairs(path).encode(text), np.uint32)
+
+
 def encode_texts(documents: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode every whole text as the tokenizers library does, without added special tokens.
 

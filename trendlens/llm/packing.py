@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from trendlens.llm.byte_pairs import token_ids
 from trendlens.llm.scratch import Scratch
 from trendlens.llm.tokens import load_encoding
 
@@ -98,7 +99,7 @@ def _tokenise(path: str, window: int, end: int):
                 part = batch.slice(start, 256)
                 ids, ranks, firsts, sizes = [], [], [], []
                 for text in part.column(1).to_pylist():
-                    tokens = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end)
+                    tokens = np.append(token_ids(path, text or ""), end)
                     tail = len(tokens) % window
                     ids.append(tokens.astype("<u2" if encoding.n_vocab <= 1 << 16 else "<u4").tobytes())
                     sizes.append(len(tokens))

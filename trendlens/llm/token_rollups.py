@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.tokens import load_encoding
+from trendlens.llm.byte_pairs import token_ids
 
 KEYS = ("source", "lang", "tokenizer_version")
 _DELTA = "source string, lang string, tokenizer_version string, documents long, tokens long, batch string, attempt string"
@@ -23,9 +23,8 @@ def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
     rest = [c for c in documents.columns if c not in ("text", "tokens")]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(tokenizer)
         for batch in batches:
-            sizes = [len(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")) for text in batch.column(len(rest))]
+            sizes = [len(token_ids(tokenizer, text.as_py() or "")) for text in batch.column(len(rest))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sizes, pa.int64())], [*rest, "tokens"])
 
     return documents.select(*rest, "text").mapInArrow(count, documents.select(rest).schema.add("tokens", "long"))
