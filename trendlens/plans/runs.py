@@ -464,6 +464,18 @@ def song_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SO.song_leaders(_song_mentions(spark, tables_dir))
 
 
+def related_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs that the same people talk about, for recommendations."""
+    return SO.related_songs(_song_mentions(spark, tables_dir))
+
+
+def emerging_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that surge in each week's posts and comments."""
+    from trendlens.operators import words
+    t = Tables(spark, tables_dir)
+    return words.emerging_words(words.discussion_words(t.posts(), t.comments()))
+
+
 def _song_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return SO.song_mentions(t.posts(), t.comments())
