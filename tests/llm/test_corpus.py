@@ -217,6 +217,7 @@ def test_token_totals_follow_changes_once(spark, documents, tokenizer):
     store = Scratch(spark, "test").root
     for _ in range(2):
         commit_changes(table.withColumn("sign", F.lit(1)), store, "load")
+    commit_changes(table.limit(1).withColumn("sign", F.lit(5)), store, "load")  # the first attempt stays
     gone = table.where("doc_id = 0").withColumn("sign", F.lit(-1))
     commit_changes(gone, store, "delete")
     commit_changes(gone.limit(0), store, "nothing")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 
@@ -38,11 +39,11 @@ def commit_changes(changes: DataFrame, store: str, batch: str) -> None:
     Null tokens count as none; null keys are a group of their own.
 
     A batch is one small file of sums, which appears whole or not at all. Committing a batch again, after
-    a failure or by mistake, changes nothing: of several attempts, only the first by name counts.
+    a failure or by mistake, changes nothing, even with other rows: of several attempts, the first counts.
     """
     sums = changes.groupBy(*KEYS).agg(F.sum(F.col("sign").cast("long")).alias("documents"),
                                       F.sum(F.col("sign") * F.coalesce("tokens", F.lit(0))).cast("long").alias("tokens"))
-    sums.repartition(1).withColumns({"batch": F.lit(batch), "attempt": F.lit(uuid.uuid4().hex)}).write.mode("append").parquet(store)
+    sums.repartition(1).withColumns({"batch": F.lit(batch), "attempt": F.lit(f"{time.time_ns():020d}-{uuid.uuid4().hex}")}).write.mode("append").parquet(store)
 
 
 def current_totals(spark: SparkSession, store: str) -> DataFrame:
