@@ -46,10 +46,13 @@ def mix_sources(spark: SparkSession, documents: DataFrame, tables_dir: str) -> D
         F.max("epochs").alias("_epochs"), F.max("part").alias("_part"))
     whole = F.array_repeat(F.lit(None).cast("long"), (F.col("_epochs") + (F.col("_part") == F.col("_size")).cast("long")).cast("int"))
     rest = F.when((F.col("_part") > 0) & (F.col("_part") < F.col("_size")), F.array("_part")).otherwise(F.array().cast("array<long>"))
-    rows = documents.withColumn("_words", mixing.word_count(F.col("text"))).join(chosen.hint("merge"), F.expr("doc_id <=> _id and _words = _size"))
-    rows = rows.withColumn("_first", F.explode(F.concat(whole, rest)))
-    cut = mixing.first_words(F.col("text"), F.col("_first"))
-    return _measured(rows.withColumn("text", F.when(F.col("_first").isNull(), F.col("text")).otherwise(cut)).select(documents.columns))
+    own = "_" * max(map(len, documents.columns))  # names made of it are free
+    times = chosen.select(F.col("_id").alias(f"{own}id"), F.col("_size").alias(f"{own}size"), F.concat(whole, rest).alias(f"{own}times"))
+    rows = documents.withColumn(f"{own}words", mixing.word_count(F.col("text"))).join(
+        times.hint("merge"), F.expr(f"doc_id <=> {own}id and {own}words = {own}size"))
+    rows = rows.withColumn(f"{own}first", F.explode(f"{own}times"))
+    cut = mixing.first_words(F.col("text"), F.col(f"{own}first"))
+    return _measured(rows.withColumn("text", F.when(F.col(f"{own}first").isNull(), F.col("text")).otherwise(cut)).select(documents.columns))
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
