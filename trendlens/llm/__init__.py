@@ -10,6 +10,9 @@
 - ``token_rollups``: token totals kept current from signed changes.
 - ``mixing``: a weighted sample of sources that meets target sizes.
 - ``private_data``: personal data found by rules and by learned contexts.
+- ``search``: the documents that rank highest for a text, by branch and bound.
+- ``prefix_trie``: conversations that begin alike, with totals of every subtree.
+- ``byte_pairs``: byte-pair encoding by dynamic programming, and decoding.
 
 ``jobs`` holds one runner per job, each ``(spark, tables_dir) -> DataFrame``. Tables that a job
 needs more than once are written to the folder named by ``spark.checkpoint.dir``.
