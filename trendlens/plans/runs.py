@@ -285,6 +285,20 @@ def influencers_all_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.detect_influencers(nodes, edges)
 
 
+def fan_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of users who talk mostly among themselves on trend posts."""
+    from trendlens.operators import audience
+    return audience.fan_groups(*_trend_graph(Tables(spark, tables_dir)))
+
+
+def campaign_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The users who together reach most of the trend discussion; '[deleted]' isn't one user and stays out."""
+    from trendlens.operators import audience
+    nodes, edges = _trend_graph(Tables(spark, tables_dir))
+    return audience.campaign_seeds(nodes.where(F.col("user") != C.DELETED),
+                                   edges.where((F.col("src") != C.DELETED) & (F.col("dst") != C.DELETED)))
+
+
 # ---- machine learning ----------------------------------------------------------------------------
 
 def one_hot_community(spark: SparkSession, tables_dir: str) -> DataFrame:
