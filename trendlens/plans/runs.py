@@ -387,6 +387,13 @@ def backfill_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def redact_deleted_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What has been deleted but still stands in older records; all tables are written anew without it."""
+    from trendlens.operators.redaction import write_redacted
+    t = Tables(spark, tables_dir)
+    return write_redacted(t.posts(), t.comments(), t.threads(), t.recrawls(), new_run_dir(spark, "redacted"))
+
+
 # ---- archive summaries ---------------------------------------------------------------------------
 
 def orphan_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
