@@ -72,6 +72,21 @@ def join_trend_sentiment(trend: DataFrame, sentiment: DataFrame, dedupe: bool =
     return joined.select(*order)
 
 
+def joined_sides(trend: DataFrame, sentiment: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The trend and the sentiment side of ``join_trend_sentiment``, without forming the joined rows.
+
+    Every row stands once, with ``copies``: in how many joined rows it would stand. So a permalink that many
+    posts share costs a row per post, not one per pair. Trend rows without a partner count on the sentiment side
+    as one row of nulls per permalink.
+    """
+    left = trend.select(*TREND_SIDE, normalize_permalink("permalink").alias("permalink"))
+    right = sentiment.where(F.col("permalink") != "").select("permalink", "avg_neg", "avg_neu", "avg_pos", "avg_compound")
+    partners = right.groupBy("permalink").agg(F.count("*").alias("copies"))
+    sharing = left.groupBy("permalink").agg(F.count("*").alias("copies"))
+    return (left.join(partners, "permalink", "left").withColumn("copies", F.coalesce("copies", F.lit(1))),
+            sharing.join(right, "permalink", "left"))
+
+
 def join_on_title(trend: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Left join on exactly equal titles (null never matches); the fallback when a key is missing."""
     left = trend.select("post_id", "title", "song", "artist", "score", "num_comments", "engagement_score")

@@ -16,6 +16,7 @@ from trendlens.operators import reports as R
 from trendlens.operators import songs as SO
 from trendlens.operators.sentiment import score_comments as _score_comments
 from trendlens.plans import influencers as I
+from trendlens.plans import reports as RP
 from trendlens.plans import sentiment as S
 from trendlens.plans import trends as TR
 from trendlens.session import cut_lineage, new_run_dir
@@ -102,8 +103,9 @@ def _joined(t: Tables) -> DataFrame:
     return J.join_trend_sentiment(trend, _sentiment(t, trend))
 
 
-def _report_rows(t: Tables) -> DataFrame:
-    return R.report_rows(_joined(t))
+def _report_sides(t: Tables) -> tuple[DataFrame, DataFrame]:
+    trend = _trend(t)
+    return RP.report_sides(trend, _sentiment(t, trend))
 
 
 # ---- comments and sentiment ----------------------------------------------------------------------
@@ -170,50 +172,47 @@ def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
         "post_id_x", "post_id_y", *NUMERIC_FEATURES)
 
 
-def _persisted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cut_lineage(_report_rows(Tables(spark, tables_dir)))
-
-
 def top_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top_songs(_report_rows(Tables(spark, tables_dir)))
+    return R.top_songs(_report_sides(Tables(spark, tables_dir))[0])
 
 
 def top_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top_artists(_report_rows(Tables(spark, tables_dir)))
+    return R.top_artists(_report_sides(Tables(spark, tables_dir))[0])
 
 
 def keyword_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.keyword_frequency(_report_rows(Tables(spark, tables_dir)))
+    return R.keyword_frequency(_report_sides(Tables(spark, tables_dir))[0])
 
 
 def community_avg_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.community_avg_score(_report_rows(Tables(spark, tables_dir)))
+    return R.community_avg_score(_report_sides(Tables(spark, tables_dir))[0])
 
 
 def sentiment_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.sentiment_histogram(_persisted_rows(spark, tables_dir))
+    return R.sentiment_histogram(cut_lineage(_report_sides(Tables(spark, tables_dir))[1]))
 
 
 def sentiment_kde(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.sentiment_kde(_persisted_rows(spark, tables_dir))
+    return R.sentiment_kde(cut_lineage(_report_sides(Tables(spark, tables_dir))[1]))
 
 
 def engagement_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.engagement_box_stats(_persisted_rows(spark, tables_dir))
+    return R.engagement_box_stats(cut_lineage(_report_sides(Tables(spark, tables_dir))[0]))
 
 
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.correlation_matrix(_report_rows(Tables(spark, tables_dir)))
+    return R.correlation_of_sides(*map(cut_lineage, _report_sides(Tables(spark, tables_dir))))
 
 
 def engagement_scatter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.engagement_scatter(_report_rows(Tables(spark, tables_dir)))
+    return R.engagement_scatter(_report_sides(Tables(spark, tables_dir))[0])
 
 
 def build_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all nine report tables; return an index of (report, rows, path)."""
-    from trendlens.plans.reports import write_reports
-    return write_reports(_report_rows(Tables(spark, tables_dir)), new_run_dir(spark, "reports"))
+    t = Tables(spark, tables_dir)
+    trend = cut_lineage(_trend(t))
+    return RP.write_reports(trend, _sentiment(t, trend), new_run_dir(spark, "reports"))
 
 
 # ---- graph ---------------------------------------------------------------------------------------
