@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from trendlens.llm.fingerprints import add_fingerprints, decode_fingerprint, winnow
+from trendlens.llm.jobs import personal_data
 from trendlens.llm.language import UNDETERMINED, fit_languages, identify_languages, is_sampled, keep_identified, sample_texts
 from trendlens.llm.mixing import first_words, mix_sources, source_targets, word_count
 from trendlens.llm.packing import pack_documents, plan_tails
@@ -173,6 +174,14 @@ def test_known_forms_of_personal_data():
     assert find_known("1" * 100_000 + "a" * 100_000 + "@") == []
 
 
+def test_known_forms_are_counted_by_kind(spark, documents, scratch):
+    # all identifiers here are made up for the test
+    texts = ["ip 1.2.3.4, then a@b.example and c@d.example", "card 4111 1111 1111 1111", "call +1 (555) 010-9999", None]
+    documents(texts).write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in personal_data(spark, scratch).collect()}
+    assert got == {0: (2, 1, 0, 0), 1: (0, 0, 1, 0), 2: (0, 0, 0, 1), 3: (0, 0, 0, 0)}
+
+
 def test_contexts_discover_unknown_identifiers(documents, words):
     # made-up people and numbers: the rules need a plus sign, the context does not
     texts = [f"{' '.join(words(5))} please call me +1 555 010 {1000 + k} soon" for k in range(40)]

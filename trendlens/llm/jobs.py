@@ -84,7 +84,7 @@ def _listed(spans: str) -> Column:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts of known forms, a hash of their places, and all places."""
     found = private_data.find_private_data(read_table(spark, tables_dir, "documents"))
-    counts = (F.size(F.filter("known", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(private_data.KINDS))
+    counts = (F.size(F.expr(f"filter(known, x -> x.kind = {k})")).cast("long").alias(f"n_{name}") for k, name in enumerate(private_data.KINDS))
     return found.select("doc_id", *counts, F.sha2(_listed("known"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
 
 
