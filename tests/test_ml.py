@@ -83,3 +83,8 @@ def test_models_beat_majority_and_reload(spark, scratch):
     from pyspark.ml import PipelineModel
     again = M.predict(PipelineModel.load(path), test).collect()
     assert sorted(again) == sorted(M.predict(model, test).collect())
+
+
+def test_forests_train_on_several_partitions_early():
+    assert [M.training_partitions(n, "random_forest") for n in (0, 10_000, 39_000, 400_000, 10_000_000)] == [1, 1, 4, 24, 50]
+    assert [M.training_partitions(n, "logistic_regression") for n in (0, 39_000, 400_000)] == [1, 1, 2]
