@@ -1,6 +1,8 @@
 import itertools
+import random
 from collections import Counter, deque
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -189,3 +191,26 @@ def test_listing_users_forms_no_pairs(spark, small_graph):
     nodes, _ = G.build_graph(*small_graph)
     plan = nodes._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join") == 1  # commenters with the authors of their posts
+
+
+@pytest.mark.parametrize("at_once", [1, 50, None])
+def test_pairs_of_many_blocks_equal_plain_counts(spark, monkeypatch, at_once):
+    from trendlens.operators import pairs as P
+    rng = random.Random(3)
+    posts = {f"p{k}": set(rng.sample([f"u{i}é" for i in range(60)], rng.choice([1, 2, 5, 40]))) for k in range(50)}
+    ties = {("a", "u1é"): 3, ("u1é", "u2é"): 2, ("b", "c"): 1}
+    want = Counter(e for users in posts.values() for e in itertools.combinations(sorted(users), 2))
+    counts = spark.createDataFrame([(p, u, 1) for p, users in posts.items() for u in users] + [(None, "x", 1), (None, "y", 1), ("p1", None, 1)],
+                                   "post_id string, commenter string, n long")
+    edges = spark.createDataFrame([(*e, w) for e, w in ties.items()], "src string, dst string, weight long")
+    for block_size in (7, None):
+        if at_once:  # pairs of a tile, formed in several parts
+            tile = [pa.RecordBatch.from_pylist(rows) for rows in [P.tiles(counts, edges, 1000)._df.toArrow().to_pylist()]]
+            monkeypatch.setattr(P, "PAIRS_AT_ONCE", at_once)
+            monkeypatch.setattr(P, "COUNTERS", 10 * at_once)
+            got = [(str(names[int(i)]), str(names[int(j)]), int(c), int(t)) for names, *rest in P._pairs(iter(tile)) for i, j, c, t in zip(*rest)]
+            got = [(min(a, b), max(a, b), c, t) for a, b, c, t in got]
+        else:
+            got = [tuple(r) for r in P.user_pairs(counts, edges, block_size).collect()]
+            assert P.count_pairs(counts, edges, block_size).first().pairs == len(got)
+        assert sorted(got) == sorted((*e, want[e], ties.get(e, 0)) for e in want.keys() | ties.keys())

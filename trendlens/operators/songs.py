@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions import text as T
 from trendlens.operators.graph import co_comment_edges
+from trendlens.session import cut_lineage
 from trendlens.sources.comments import DELETED, latest_comments
 from trendlens.sources.posts import current_posts
 
@@ -75,7 +76,7 @@ def related_songs(mentions: DataFrame, top: int = RELATED) -> DataFrame:
     Pairs are formed within each user's songs; users with very many songs, such as bots, are split over
     several tasks.
     """
-    named = named_mentions(mentions).select("user", "song").distinct()
+    named = cut_lineage(named_mentions(mentions).select("user", "song").distinct())
     sizes = named.groupBy("song").agg(F.count("*").alias("users"))
     pairs = co_comment_edges(named.select(F.col("user").alias("post_id"), F.col("song").alias("commenter"))).join(
         sizes.select(F.col("song").alias("src"), F.col("users").alias("n_src")), "src").join(
