@@ -214,3 +214,9 @@ def test_pairs_of_many_blocks_equal_plain_counts(spark, monkeypatch, at_once):
             got = [tuple(r) for r in P.user_pairs(counts, edges, block_size).collect()]
             assert P.count_pairs(counts, edges, block_size).first().pairs == len(got)
         assert sorted(got) == sorted((*e, want[e], ties.get(e, 0)) for e in want.keys() | ties.keys())
+
+
+def test_pairs_are_never_shuffled(spark, small_graph):
+    nodes, edges = G.build_graph(*small_graph)
+    plan = edges._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("FlatMapGroupsInArrow")]
