@@ -2,6 +2,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from trendlens.operators import joins as J
 from trendlens.operators.joins import join_on_ordinal, join_trend_sentiment
 from trendlens.plans.current import read_current_posts, upsert_posts
 from trendlens.schemas import POSTS
@@ -92,3 +93,20 @@ def test_fan_out_dedupe(spark):
     assert join_trend_sentiment(trend, sent).count() == 4
     rows = join_trend_sentiment(trend, sent, dedupe=True).collect()
     assert sorted((r.post_id_x, r.post_id_y) for r in rows) == [("a", "a"), ("b", "a")]
+
+
+def test_titles_that_many_posts_share_are_joined_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(J, "PAIRS_PER_TASK", 100)
+    titles = ["same"] * 60 + ["one", "two", "two", None, "left only"]
+    trend = spark.createDataFrame([(f"a{k}", t, "s", "x", k, k, 1.0) for k, t in enumerate(titles)],
+                                  "post_id string, title string, song string, artist string, score long, num_comments long, engagement_score double")
+    sentiment = spark.createDataFrame([(f"b{k}", t, 0.5, "positive") for k, t in enumerate(titles[:-1])],
+                                      "post_id string, title string, avg_compound double, sentiment_label string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = J.join_on_title(trend, sentiment).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = [(f"a{i}", f"b{j}") for i, t in enumerate(titles) for j, u in enumerate(titles[:-1]) if t is not None and t == u]
+    assert sorted((r.post_id_x, r.post_id_y or "") for r in rows) == sorted(want + [("a63", ""), ("a64", "")])
+    assert len({r.task for r in rows if r.title == "same"}) > 1
