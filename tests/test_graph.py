@@ -220,3 +220,19 @@ def test_pairs_are_never_shuffled(spark, small_graph):
     nodes, edges = G.build_graph(*small_graph)
     plan = edges._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[:plan.index("FlatMapGroupsInArrow")]
+
+
+def test_pairs_of_large_posts_are_counted_without_forming_them(spark, monkeypatch):
+    from trendlens.operators import pairs as P
+    rng = random.Random(8)
+    posts = {f"p{k}": {f"u{i}" for i in rng.sample(range(90), size)} for k, size in enumerate([60, 50, 40, *[4] * 30])}
+    ties = {("u1", "u2"), ("u3", "x"), ("x", "y")}
+    want = ties | {pair for users in posts.values() for pair in itertools.combinations(sorted(users), 2)}
+    counts = spark.createDataFrame([(p, u, 1) for p, users in posts.items() for u in users], "post_id string, commenter string, n long")
+    edges = spark.createDataFrame([(*tie, 1) for tie in ties], "src string, dst string, weight long")
+    dealt, tiles = [], P.tiles
+    monkeypatch.setattr(P, "tiles", lambda rows, *rest, **more: dealt.append(rows) or tiles(rows, *rest, **more))
+    for large in (3, 0, 12):
+        monkeypatch.setattr(P, "LARGE_POSTS", large)
+        assert P.count_pairs(counts, edges).first().pairs == len(want)
+    assert {row.post_id for row in dealt[0].select("post_id").distinct().collect()} == set(posts) - {"p0", "p1", "p2"}
