@@ -114,6 +114,49 @@ def test_betweenness_with_twins_matches_brute_force(spark):
         assert got == pytest.approx(want, abs=1e-9)
 
 
+@pytest.mark.parametrize("heavy,short,cells", [(2048, 6, 1 << 24), (3, 1, 200)])
+def test_betweenness_from_posts_equals_brute_force(spark, monkeypatch, heavy, short, cells):
+    from trendlens.operators import paths as S
+    rng = random.Random(5)
+    users = [f"u{i}é" for i in range(40)]
+    posts = {f"p{k}": set(rng.sample(users[:30], rng.choice([1, 2, 3, 9]))) for k in range(14)}
+    ties = {tuple(sorted(rng.sample(users[:37], 2))) for _ in range(12)} | {(users[30], users[31]), (users[31], users[32]), (users[32], users[33])}
+    pairs = {p for members in posts.values() for p in itertools.combinations(sorted(members), 2)}
+    counts = spark.createDataFrame([(p, u, 1) for p, members in posts.items() for u in members], "post_id string, commenter string, n long")
+    edges = spark.createDataFrame([(*tie, 2) for tie in ties], "src string, dst string, weight long")
+    nodes = spark.createDataFrame([(u,) for u in users], "user string")
+    found = G.dependency_sums(nodes, nodes, counts, edges)
+    want = _brute_betweenness(users, pairs | ties)
+    got = {r.user: r.betweenness for r in G.betweenness(nodes, edges, len(users), counts=counts).collect()}
+    assert got == pytest.approx(want, abs=1e-9)
+    # the same within one task, with small limits
+    ids = {u: i for i, u in enumerate(users)}
+    common = Counter(p for members in posts.values() for p in itertools.combinations(sorted(members), 2))
+    links = [(int(p[1:]), ids[u], 0) for p, members in posts.items() for u in members]
+    links += [(ids[a], ids[b], 1 - common[a, b]) for a, b in pairs | ties if common[a, b] != 1]
+    for name, value in (("HEAVY", heavy), ("SHORT", short), ("CELLS", cells)):
+        monkeypatch.setattr(S, name, value)
+    a, b, missing = map(list, zip(*links))
+    rows = pa.RecordBatch.from_pylist([{"sources": False, "a": a, "b": b, "missing": missing},
+                                       {"sources": True, "a": [], "b": list(range(40)), "missing": []}])
+    (sums,) = S._search(iter([rows]))
+    sums = {users[r["node"]]: r["dep"] for r in sums.to_pylist()}
+    found = {r.user: r.dep for r in found.collect()}
+    assert [sums.get(u, 0) for u in users] == pytest.approx([found.get(u, 0) for u in users], abs=1e-9)
+    # a graph with too many links for a task is searched over its edge table
+    monkeypatch.setattr(S, "MOST_LINKS", 10)
+    assert G.dependency_sums(nodes, nodes, counts, edges) is None
+    got = {r.user: r.betweenness for r in G.betweenness(nodes, edges, len(users), counts=counts).collect()}
+    assert got == pytest.approx(want, abs=1e-9)
+
+
+def test_centralities_from_posts_equal_those_of_the_edge_table(spark, small_graph):
+    nodes, counts, ties = G.graph_parts(*small_graph)
+    got = {r.user: r[1:] for r in G.centralities(nodes, ties, counts=counts).collect()}
+    want = {r.user: r[1:] for r in G.centralities(*G.build_graph(*small_graph)).collect()}
+    assert got == {user: pytest.approx(values, abs=1e-6) for user, values in want.items()}
+
+
 @pytest.mark.parametrize("pairs,users,expected", [
     ([("a", "b"), ("b", "c"), ("c", "d"), ("d", "e")], "abcde", [0, 0.5, 2 / 3, 0.5, 0]),
     ([("a", "b"), ("b", "c"), ("c", "d"), ("a", "d")], "abcd", [1 / 6] * 4),
