@@ -150,6 +150,17 @@ def test_betweenness_from_posts_equals_brute_force(spark, monkeypatch, heavy, sh
     assert got == pytest.approx(want, abs=1e-9)
 
 
+def test_users_who_share_large_posts_need_no_rows_for_their_pairs(spark, monkeypatch):
+    from trendlens.operators import paths as S
+    users = [f"u{k:03}" for k in range(60)]
+    counts = spark.createDataFrame([(p, u, 1) for p, some in (("p1", users[:50]), ("p2", users[10:])) for u in some], "post_id string, commenter string, n long")
+    nodes = spark.createDataFrame([(u,) for u in users], "user string")
+    monkeypatch.setattr(S, "MOST_LINKS", 100)  # 780 pairs share both posts
+    found = {r.user: r.dep for r in G.dependency_sums(nodes, nodes, counts, spark.createDataFrame([], "src string, dst string, weight long")).collect()}
+    # each of the 40 users on both posts lies on one of the 40 paths between any two who share none
+    assert [found[u] for u in users] == pytest.approx([5.0 if 10 <= k < 50 else 0.0 for k in range(60)])
+
+
 def test_centralities_from_posts_equal_those_of_the_edge_table(spark, small_graph):
     nodes, counts, ties = G.graph_parts(*small_graph)
     got = {r.user: r[1:] for r in G.centralities(nodes, ties, counts=counts).collect()}
