@@ -2,6 +2,7 @@ import itertools
 import random
 from collections import Counter, deque
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -150,6 +151,22 @@ def test_betweenness_from_posts_equals_brute_force(spark, monkeypatch, heavy, sh
     assert got == pytest.approx(want, abs=1e-9)
 
 
+def test_sparse_rows_of_any_length_are_multiplied(monkeypatch):
+    from trendlens.operators import paths as PA
+    monkeypatch.setattr(PA, "SHORT", 5)
+    monkeypatch.setattr(PA, "ROWS_AT_ONCE", 3)
+    rng = np.random.default_rng(5)
+    matrix = np.zeros((30, 20))
+    for row in range(30):
+        matrix[row, rng.choice(20, row % 9, replace=False)] = rng.integers(1, 4, row % 9)
+    values, filled, wanted = rng.random((20, 4)), np.arange(20) % 3 > 0, np.arange(30) % 4 > 0
+    values[~filled] = 0
+    out = np.ones((30, 4))
+    row, column = np.nonzero(matrix)
+    PA._Rows(row, column, matrix[row, column], 30).add_product(values, filled, out, wanted)
+    assert np.allclose(out, 1 + wanted[:, None] * (matrix @ values))
+
+
 def test_users_who_share_large_posts_need_no_rows_for_their_pairs(spark, monkeypatch):
     from trendlens.operators import paths as S
     users = [f"u{k:03}" for k in range(60)]
